@@ -241,3 +241,10 @@ def family_run_counts(spark: SparkSession, root: str) -> DataFrame:
     return families.family_run_counts(
         lossless_rules_with_kind(spark, root), family_dimension(spark, root)
     )
+
+
+def entry_lossless_view(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest exact year ranges per size on the size view derived from line items and parts."""
+    from rangefit.plans.view import entry_lossless_view as run
+
+    return run(spark, root)
