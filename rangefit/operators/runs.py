@@ -24,7 +24,11 @@ def year_runs(years: Column) -> Column:
     ends = F.filter(
         years, lambda y, i: (i == n - 1) | (F.get(years, i + 1) != y + 1)
     )
-    return F.arrays_zip(starts.alias("year_start"), ends.alias("year_end"))
+    return F.transform(
+        starts, lambda s, i: F.named_struct(
+            F.lit("year_start"), s, F.lit("year_end"), F.get(ends, i)
+        )
+    )
 
 
 def lossless_runs(atom_rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -91,9 +95,8 @@ def rule_year_cuts(conformed_rules: DataFrame) -> DataFrame:
     """(make, model, cut) from each run of a rule's years: its start and its end + 1."""
     runs = year_runs(F.col("years"))
     return (
-        conformed_rules.select(
-            "make", F.explode("models").alias("model"), F.inline(runs)
-        )
+        conformed_rules.select("make", F.explode("models").alias("model"), runs.alias("_runs"))
+        .select("make", "model", F.inline("_runs"))
         .select(
             "make",
             "model",
@@ -117,7 +120,12 @@ def split_runs_at_bounds(runs: DataFrame, cuts: DataFrame) -> DataFrame:
     )
     starts = F.concat(F.array(F.col("year_start")), inner)
     ends = F.concat(F.transform(inner, lambda c: c - 1), F.array(F.col("year_end")))
-    return joined.select(*other, F.inline(F.arrays_zip(starts.alias("year_start"), ends.alias("year_end"))))
+    pieces = F.transform(
+        starts, lambda s, i: F.named_struct(
+            F.lit("year_start"), s, F.lit("year_end"), F.get(ends, i)
+        )
+    )
+    return joined.select(*other, F.inline(pieces))
 
 
 def pickup_spans(pickup_rules: DataFrame) -> DataFrame:
