@@ -240,11 +240,18 @@ SELECT kind, car, make, model, year, body, version, cab, bed,
 FROM atoms GROUP BY kind, car, make, model, year, body, version, cab, bed
 HAVING count(DISTINCT size) >= 2"""
 
-DUPLICATE_SHEET_LINES_SQL = """
+# Every size_rows column but row identity and position (row_id, src_file, line_no).
+_SHEET_CELLS = (
+    "car, generation, years, body, version, final_size, category, cab, bed_ft, length_in, "
+    "width_in, height_in, length_cm, width_cm, height_cm, matched_size, length_margin, "
+    "final_margin, no_size_reason, make, model, start_year, submodels, ref_vehicle, notes, status"
+)
+
+DUPLICATE_SHEET_LINES_SQL = f"""
 WITH g AS (
   SELECT min(row_id) AS first_row_id, count(*) AS copies, list_sort(list(row_id)) AS row_ids
   FROM size_rows
-  GROUP BY ALL EXCLUDE (row_id, src_file, line_no)
+  GROUP BY {_SHEET_CELLS}
 )
 SELECT first_row_id, copies, row_ids FROM g WHERE copies >= 2"""
 

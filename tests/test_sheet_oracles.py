@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, duck
-from rangefit.plans import sheet, sheet_sql, view
+from rangefit.plans import reports, sheet, sheet_sql, view
 
 CASES = [
     (sheet.clean_size_cells, sheet_sql.CLEAN_SIZE_CELLS_SQL),
@@ -36,3 +36,17 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     if job is view.entry_lossless_view and not os.path.exists(os.path.join(root, "part.parquet")):
         pytest.skip("no order tables here")
     assert_same(job(spark, root), duck(root), sql)
+
+
+REPORT_CASES = [
+    (reports.size_conflict_keys, sheet_sql.SIZE_CONFLICT_KEYS_SQL),
+    (reports.duplicate_sheet_lines, sheet_sql.DUPLICATE_SHEET_LINES_SQL),
+    (reports.compression_ratio_by_make, sheet_sql.COMPRESSION_RATIO_BY_MAKE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+def test_report_matches_sql(spark, data_root, folder, job, sql):
+    root = os.path.join(data_root, folder)
+    assert_same(job(spark, root), duck(root), sql)
