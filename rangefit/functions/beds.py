@@ -39,3 +39,36 @@ def bed_matches(bed: Column | str, rule_bed: Column | str) -> Column:
         & (rule_bed != F.lit(""))
         & F.exists(F.split(rule_bed, "/"), lambda p: _bed_piece_matches(bed, trim_space(p)))
     )
+
+
+def bed_envelope(beds: Column) -> Column:
+    """Envelope of an array of bed texts: 'lo-hi' (or 'lo') of all numbers and range ends, then labels.
+
+    Labels are the non-numeric pieces in first-seen order; whole numbers drop '.0'.
+    """
+    from rangefit.functions.text import format_number
+
+    pieces = F.filter(
+        F.flatten(F.transform(beds, lambda b: F.transform(F.split(b, "/"), lambda p: trim_space(p)))),
+        lambda p: p != F.lit(""),
+    )
+
+    def numbers_of(p: Column) -> Column:
+        lo = to_number(trim_space(F.regexp_extract(p, r"^([^-]*)-", 1)))
+        hi = to_number(trim_space(F.regexp_extract(p, r"^[^-]*-(.*)$", 1)))
+        n = to_number(p)
+        return (
+            F.when(p.contains("-") & lo.isNotNull() & hi.isNotNull(), F.array(lo, hi))
+            .when(n.isNotNull(), F.array(n))
+        )
+
+    numbers = F.flatten(F.filter(F.transform(pieces, numbers_of), lambda a: a.isNotNull()))
+    labels = F.array_distinct(F.filter(pieces, lambda p: numbers_of(p).isNull()))
+    lo, hi = F.array_min(numbers), F.array_max(numbers)
+    span = F.when(
+        lo.isNotNull(),
+        F.when(lo == hi, format_number(lo)).otherwise(
+            F.concat(format_number(lo), F.lit("-"), format_number(hi))
+        ),
+    )
+    return F.array_join(F.concat(F.filter(F.array(span), lambda x: x.isNotNull()), labels), "/")
