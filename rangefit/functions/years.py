@@ -32,11 +32,23 @@ def _part_years(part: Column) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
+# The common shapes, 'yyyy' and 'yyyy-yyyy' (spaces around the dash), parsed without lambdas.
+_PLAIN_RANGE = r"^([0-9]{4})(?: *- *([0-9]{4}))?$"
+
+
 def year_list(c: Column | str) -> Column:
     """Distinct years named by cleaned year text, ascending; unreadable parts are skipped.
 
     Each part's first two '-' pieces are its bounds (one bound is used twice); bounds are put in
-    order and every year between them is named.
+    order and every year between them is named. Plain 'yyyy' and 'yyyy-yyyy' cells take a
+    direct path; only other shapes run the general per-part parser.
     """
-    parts = F.split(_col(c), YEAR_LIST_SEPARATORS)
-    return F.array_sort(F.array_distinct(F.flatten(F.transform(parts, _part_years))))
+    text = _col(c)
+    lo_text = F.regexp_extract(text, _PLAIN_RANGE, 1)
+    hi_text = F.regexp_extract(text, _PLAIN_RANGE, 2)
+    lo = lo_text.cast("int")
+    hi = F.when(hi_text == F.lit(""), lo).otherwise(hi_text.cast("int"))
+    plain = F.sequence(F.least(lo, hi), F.greatest(lo, hi))
+    parts = F.split(text, YEAR_LIST_SEPARATORS)
+    general = F.array_sort(F.array_distinct(F.flatten(F.transform(parts, _part_years))))
+    return F.when(text.rlike(_PLAIN_RANGE), plain).otherwise(general)

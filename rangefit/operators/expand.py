@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rangefit.functions.text import clean, split_distinct
 from rangefit.functions.versions import door_key, has_base, version_tokens
-from rangefit.functions.years import year_list
+from rangefit.functions.years import year_bound, year_list
 from rangefit.operators.conform import row_start_year
 from rangefit.vocab import NON_PICKUP, PICKUP
 
@@ -125,34 +125,56 @@ def pickup_atoms(sized: DataFrame) -> DataFrame:
 ATOM_COLUMNS = ["kind", "make", "model", "year", "version", "body", "cab", "bed", "size"]
 
 
+def atom_rows_both(sized: DataFrame) -> DataFrame:
+    """Atom rows of both kinds in one pass over the sized rows, before de-duplication.
+
+    Each row picks its own expansion: non-pickups split models, years and bodies and have a
+    blank car, cab and bed; pickups keep the whole model and split years and cabs, with a
+    blank body. One scan and one explode chain serve both kinds.
+    """
+    pickup = F.col("kind") == F.lit(PICKUP)
+    return (
+        sized.select(
+            "row_id",
+            "kind",
+            F.when(pickup, F.col("car")).otherwise(F.lit("")).alias("car"),
+            "make",
+            "version",
+            F.when(pickup, F.col("bed")).otherwise(F.lit("")).alias("bed"),
+            "size",
+            F.when(pickup, F.lit(None).cast("int")).otherwise(year_bound(F.col("start_year"))).alias("_start"),
+            F.when(pickup, F.array(F.col("model"))).otherwise(model_tokens(F.col("model"))).alias("_models"),
+            year_list(F.col("years")).alias("_years"),
+            F.when(pickup, F.array(F.lit(""))).otherwise(slash_tokens(F.col("body"))).alias("_bodies"),
+            F.when(pickup, slash_tokens(F.col("cab"))).otherwise(F.array(F.lit(""))).alias("_cabs"),
+        )
+        .withColumn(
+            "start_year",
+            F.when(F.col("kind") == F.lit(PICKUP), F.lit(None).cast("int")).otherwise(
+                F.coalesce(F.col("_start"), F.array_min("_years"))
+            ),
+        )
+        .withColumn("model", F.explode("_models"))
+        .withColumn("year", F.explode("_years"))
+        .withColumn("body", F.explode("_bodies"))
+        .withColumn("cab", F.explode("_cabs"))
+        .select(
+            "row_id", "kind", "car", "make", "model", "year", "body", "version", "cab", "bed",
+            "size", "start_year",
+        )
+    )
+
+
+ATOM_COLUMNS = ["kind", "make", "model", "year", "version", "body", "cab", "bed", "size"]
+
+
 def atoms_of_both_kinds(sized: DataFrame) -> DataFrame:
     """Atoms of both kinds in one table: non-pickups with blank cab and bed, pickups with blank body.
 
     Pickup atoms lose their car here, so two car spellings of one fact give two equal rows.
+    One distinct over (car, atom) serves both kinds, since non-pickups carry a blank car.
     """
-    non_pickup = non_pickup_atoms(sized).select(
-        F.lit(NON_PICKUP).alias("kind"),
-        "make",
-        "model",
-        "year",
-        "version",
-        "body",
-        F.lit("").alias("cab"),
-        F.lit("").alias("bed"),
-        "size",
-    )
-    pickup = pickup_atoms(sized).select(
-        F.lit(PICKUP).alias("kind"),
-        "make",
-        "model",
-        "year",
-        "version",
-        F.lit("").alias("body"),
-        "cab",
-        "bed",
-        "size",
-    )
-    return pickup.unionByName(non_pickup)
+    return atom_rows_both(sized).select("car", *ATOM_COLUMNS).distinct().select(*ATOM_COLUMNS)
 
 
 def adapter_candidates(sized_with_submodels: DataFrame) -> DataFrame:

@@ -53,6 +53,18 @@ def lossless_pickup_rules(atom_rows: DataFrame) -> DataFrame:
     return lossless_runs(atom_rows, PICKUP_RULE_KEY)
 
 
+BOTH_KINDS_RULE_KEY = ["kind", "car", "make", "model", "body", "version", "cab", "bed", "size"]
+
+
+def lossless_both_kinds(atom_rows: DataFrame) -> DataFrame:
+    """Lossless rules of both kinds from one atom-row table, in one aggregation.
+
+    Non-pickup rows carry a blank car, cab and bed and pickup rows a blank body, so one key
+    serves both kinds and matches each kind's own rule key.
+    """
+    return lossless_runs(atom_rows, BOTH_KINDS_RULE_KEY)
+
+
 def render_years(start: Column, end: Column) -> Column:
     """'a' for a one-year run, else 'a-b'."""
     return F.when(start == end, start.cast("string")).otherwise(

@@ -206,34 +206,7 @@ def model_families(spark: SparkSession, root: str) -> DataFrame:
 
 def lossless_rules_with_kind(spark: SparkSession, root: str) -> DataFrame:
     """Both lossless tables in one layout: non-pickups with blank car, cab, bed; pickups with blank body."""
-    sized = sized_rows(spark, root)
-    np_rules = runs.lossless_non_pickup_rules(expand.non_pickup_atom_rows(sized)).select(
-        F.lit(NON_PICKUP).alias("kind"),
-        F.lit("").alias("car"),
-        "make",
-        "model",
-        "body",
-        "version",
-        F.lit("").alias("cab"),
-        F.lit("").alias("bed"),
-        "size",
-        "year_start",
-        "year_end",
-    )
-    p_rules = runs.lossless_pickup_rules(expand.pickup_atom_rows(sized)).select(
-        F.lit(PICKUP).alias("kind"),
-        "car",
-        "make",
-        "model",
-        F.lit("").alias("body"),
-        "version",
-        "cab",
-        "bed",
-        "size",
-        "year_start",
-        "year_end",
-    )
-    return np_rules.unionByName(p_rules)
+    return runs.lossless_both_kinds(expand.atom_rows_both(sized_rows(spark, root)))
 
 
 def family_run_counts(spark: SparkSession, root: str) -> DataFrame:
