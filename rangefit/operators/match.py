@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from rangefit.functions.beds import bed_matches
 from rangefit.functions.versions import version_matches, version_tokens
 
-BLANK = F.lit("")
 
 
 def rule_keys(conformed_rules: DataFrame) -> DataFrame:
@@ -40,14 +39,14 @@ def rule_keys(conformed_rules: DataFrame) -> DataFrame:
 def non_pickup_rules(conformed_rules: DataFrame) -> DataFrame:
     """Rules the non-pickup matcher uses: blank cab, blank bed and a non-blank size."""
     return conformed_rules.filter(
-        (F.size("cabs") == 0) & (F.col("bed") == BLANK) & (F.col("size") != BLANK)
+        (F.size("cabs") == 0) & (F.col("bed") == F.lit("")) & (F.col("size") != F.lit(""))
     )
 
 
 def pickup_rules(conformed_rules: DataFrame, with_blank_size: bool) -> DataFrame:
     """Rules the pickup matchers use: a non-blank cab or bed; blank sizes only when asked."""
-    rules = conformed_rules.filter((F.size("cabs") > 0) | (F.col("bed") != BLANK))
-    return rules if with_blank_size else rules.filter(F.col("size") != BLANK)
+    rules = conformed_rules.filter((F.size("cabs") > 0) | (F.col("bed") != F.lit("")))
+    return rules if with_blank_size else rules.filter(F.col("size") != F.lit(""))
 
 
 def _version_ok(atom_version: Column) -> Column:
@@ -80,15 +79,15 @@ def match_pickup(atoms: DataFrame, conformed_rules: DataFrame, strict: bool) ->
     joined = atoms.join(keys, ["make", "model", "year"], "inner")
     cab, bed = F.col("cab"), F.col("bed")
     if strict:
-        cab_ok = F.array_contains("cabs", cab) | ((cab == BLANK) & (F.size("cabs") == 0))
+        cab_ok = F.array_contains("cabs", cab) | ((cab == F.lit("")) & (F.size("cabs") == 0))
         bed_ok = bed_matches(bed, F.col("rule_bed"))
         cond = cab_ok & bed_ok
     else:
-        cab_ok = (cab == BLANK) | F.array_contains("cabs", cab)
-        bed_ok = (bed == BLANK) | bed_matches(bed, F.col("rule_bed"))
-        body = F.col("body") if "body" in atoms.columns else BLANK
+        cab_ok = (cab == F.lit("")) | F.array_contains("cabs", cab)
+        bed_ok = (bed == F.lit("")) | bed_matches(bed, F.col("rule_bed"))
+        body = F.col("body") if "body" in atoms.columns else F.lit("")
         body_ok = (
-            (body == BLANK)
+            (body == F.lit(""))
             | (body == F.lit("*"))
             | (F.size("bodies") == 0)
             | F.array_contains("bodies", body)
