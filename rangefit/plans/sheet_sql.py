@@ -282,3 +282,12 @@ WITH v AS (
 ),
 k AS (SELECT make, model, body, version, year, max(size) AS size FROM v GROUP BY ALL)
 {_runs('k', ['make', 'model', 'body', 'version', 'size'])}"""
+
+YEAR_CROSS_FLAGS_SQL = f"""
+WITH {CLEANED_ROWS}, {NON_PICKUP_ATOMS_CTE},
+per_year AS (
+  SELECT make, model, year, count(DISTINCT (body, size)) AS n
+  FROM np_atoms WHERE version = '' GROUP BY make, model, year
+)
+SELECT make, model, bool_or(n > 1) AS year_cross, count(*) FILTER (WHERE n > 1) AS years_crossed
+FROM per_year GROUP BY make, model"""

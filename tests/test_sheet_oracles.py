@@ -42,6 +42,7 @@ REPORT_CASES = [
     (reports.size_conflict_keys, sheet_sql.SIZE_CONFLICT_KEYS_SQL),
     (reports.duplicate_sheet_lines, sheet_sql.DUPLICATE_SHEET_LINES_SQL),
     (reports.compression_ratio_by_make, sheet_sql.COMPRESSION_RATIO_BY_MAKE_SQL),
+    (reports.year_cross_flags, sheet_sql.YEAR_CROSS_FLAGS_SQL),
 ]
 
 
