@@ -291,3 +291,71 @@ per_year AS (
 )
 SELECT make, model, bool_or(n > 1) AS year_cross, count(*) FILTER (WHERE n > 1) AS years_crossed
 FROM per_year GROUP BY make, model"""
+
+_BOTH_ATOMS = """
+both_atoms AS (
+  SELECT '皮卡' AS kind, make, model, year, version, '' AS body, cab, bed, size
+  FROM (SELECT DISTINCT car, make, model, year, version, cab, bed, size FROM p_atoms)
+  UNION ALL
+  SELECT '非皮卡', make, model, year, version, body, '' AS cab, '' AS bed, size FROM np_atoms
+)"""
+
+ATOM_DELIVERY_ORDER_SQL = f"""
+WITH {CLEANED_ROWS}, {NON_PICKUP_ATOMS_CTE}, {PICKUP_ATOMS_CTE}, {_BOTH_ATOMS}
+SELECT CAST(row_number() OVER (
+         ORDER BY CASE WHEN kind = '皮卡' THEN 0 ELSE 1 END, make, model, year, size, body, cab, bed, version
+       ) + 1 AS BIGINT) AS line_no,
+       kind, make, model, year, version, body, cab, bed, size
+FROM both_atoms"""
+
+RENDER_NON_PICKUP_LOSSLESS_SQL = f"""
+WITH {CLEANED_ROWS}, {NON_PICKUP_ATOMS_CTE},
+r AS ({_runs('np_atoms', ['make', 'model', 'body', 'version', 'size'])})
+SELECT CAST(row_number() OVER (ORDER BY make, model, year_start, size, body, version) + 1 AS BIGINT) AS line_no,
+       concat_ws(' ', make, model) AS car, make, model,
+       CASE WHEN year_start = year_end THEN CAST(year_start AS VARCHAR) ELSE year_start || '-' || year_end END AS year,
+       version, body AS const, size AS backsize
+FROM r"""
+
+RENDER_PICKUP_LOSSLESS_SQL = f"""
+WITH {CLEANED_ROWS}, {PICKUP_ATOMS_CTE},
+r AS ({_runs('p_atoms', ['car', 'make', 'model', 'version', 'cab', 'bed', 'size'])})
+SELECT CAST(row_number() OVER (ORDER BY car, make, model, year_start, year_end, version, cab, bed, size) + 1 AS BIGINT) AS line_no,
+       car, make, model,
+       CASE WHEN year_start = year_end THEN CAST(year_start AS VARCHAR) ELSE year_start || '-' || year_end END AS year,
+       version, cab, bed, size AS backsize
+FROM r"""
+
+HIDE_SOLE_BODY_SQL = f"""
+WITH {CLEANED_ROWS}, {NON_PICKUP_ATOMS_CTE},
+r AS ({_runs('np_atoms', ['make', 'model', 'body', 'version', 'size'])}),
+sole AS (SELECT make, model FROM r GROUP BY make, model HAVING count(DISTINCT body) = 1)
+SELECT r.make, r.model, CASE WHEN s.make IS NOT NULL THEN '' ELSE r.body END AS body,
+       r.version, r.size, r.year_start, r.year_end
+FROM r LEFT JOIN sole s ON r.make = s.make AND r.model = s.model"""
+
+PICKUP_CAR_SPELLINGS_SQL = f"""
+WITH {CLEANED_ROWS}, {PICKUP_ATOMS_CTE},
+facts AS (SELECT make, model, year, version, cab, bed, size, count(*) AS cars FROM p_atoms GROUP BY ALL),
+shared AS (SELECT make, model, count(*) FILTER (WHERE cars > 1) AS shared FROM facts GROUP BY make, model),
+per_model AS (
+  SELECT make, model, list_sort(list_distinct(list(car))) AS cars, count(*) AS atoms
+  FROM p_atoms GROUP BY make, model
+)
+SELECT p.make, p.model, p.cars, p.atoms, coalesce(s.shared, 0) AS shared
+FROM per_model p LEFT JOIN shared s USING (make, model)
+WHERE len(p.cars) >= 2"""
+
+FAMILY_LIST_PROBLEMS_SQL = f"""
+WITH {FAMILY_DIMENSION_CTE},
+kept AS (
+  SELECT DISTINCT list_no, lower(make) AS make_key, lower(p.piece) AS model
+  FROM fam_lines, unnest(pieces) AS p(piece)
+  WHERE make <> '' AND len(pieces) >= 2
+),
+last AS (SELECT make_key, model, max(list_no) AS last_no FROM kept GROUP BY ALL)
+SELECT list_no, CASE WHEN make = '' THEN 'blank_make' ELSE 'short_list' END AS problem, '' AS model
+FROM fam_lines WHERE make = '' OR len(pieces) < 2
+UNION
+SELECT k.list_no, 'overridden', k.model FROM kept k JOIN last l USING (make_key, model)
+WHERE k.list_no < l.last_no"""

@@ -26,6 +26,11 @@ CASES = [
     (sheet.model_families, sheet_sql.MODEL_FAMILIES_SQL),
     (sheet.year_coverage, sheet_sql.YEAR_COVERAGE_SQL),
     (view.entry_lossless_view, sheet_sql.ENTRY_LOSSLESS_VIEW_SQL),
+    (sheet.atom_delivery_order, sheet_sql.ATOM_DELIVERY_ORDER_SQL),
+    (sheet.render_non_pickup_lossless, sheet_sql.RENDER_NON_PICKUP_LOSSLESS_SQL),
+    (sheet.render_pickup_lossless, sheet_sql.RENDER_PICKUP_LOSSLESS_SQL),
+    (sheet.hide_sole_body, sheet_sql.HIDE_SOLE_BODY_SQL),
+    (sheet.family_list_problems, sheet_sql.FAMILY_LIST_PROBLEMS_SQL),
 ]
 
 
@@ -43,6 +48,7 @@ REPORT_CASES = [
     (reports.duplicate_sheet_lines, sheet_sql.DUPLICATE_SHEET_LINES_SQL),
     (reports.compression_ratio_by_make, sheet_sql.COMPRESSION_RATIO_BY_MAKE_SQL),
     (reports.year_cross_flags, sheet_sql.YEAR_CROSS_FLAGS_SQL),
+    (reports.pickup_car_spellings, sheet_sql.PICKUP_CAR_SPELLINGS_SQL),
 ]
 
 
