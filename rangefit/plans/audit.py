@@ -14,7 +14,7 @@ from rangefit.operators import match
 from rangefit.operators.conform import conform_rule_sheet as conform_rules
 from rangefit.operators.runs import lossless_non_pickup_rules, rule_year_cuts, split_runs_at_bounds
 from rangefit.operators import expand
-from rangefit.plans.sheet import atom_delivery_order, atoms_with_kind, sized_rows
+from rangefit.plans.sheet import atoms_with_kind, sized_rows
 from rangefit.sources.sinks import write_tsv
 from rangefit.sources.tables import read_table
 from rangefit.vocab import NON_PICKUP, PICKUP
@@ -65,16 +65,41 @@ def _is_pickup_line() -> F.Column:
     return (F.col("cab") != F.lit("")) | (F.col("bed") != F.lit(""))
 
 
+def judged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every atom line of the delivered atom table with its audit verdict and line number.
+
+    Verdicts are computed once per distinct atom (lines repeating an atom share it), joined back
+    onto the atom rows, and only then numbered in delivery order, so the atom table is built and
+    sorted once for both audit classes.
+    """
+    rules = conformed_rules(spark, root)
+    atoms = atoms_with_kind(spark, root)
+    distinct = atoms.select(*match.AUDIT_ATOM_KEY).distinct()
+    verdicts = match.atom_verdicts(distinct.filter(~_is_pickup_line()), rules, pickup=False).unionByName(
+        match.atom_verdicts(distinct.filter(_is_pickup_line()), rules, pickup=True)
+    )
+    judged = match.with_verdicts(atoms, verdicts)
+    from rangefit.operators.report import with_line_numbers
+
+    order = [
+        F.when(F.col("kind") == F.lit(PICKUP), F.lit(0)).otherwise(F.lit(1)),
+        "make", "model", "year", "size", "body", "cab", "bed", "version",
+    ]
+    return with_line_numbers(judged, order)
+
+
 def audit_non_pickup_rules(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per atom line with blank cab and bed under the non-pickup matcher."""
-    lines = atom_delivery_order(spark, root).filter(~_is_pickup_line())
-    return match.audit_lines(lines, conformed_rules(spark, root), pickup=False)
+    return judged_lines(spark, root).filter(~_is_pickup_line()).select(
+        "line_no", "hits", "verdict", "rule_ids", "sizes"
+    )
 
 
 def audit_pickup_rules(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per atom line with a cab or bed under the audit's pickup matcher."""
-    lines = atom_delivery_order(spark, root).filter(_is_pickup_line())
-    return match.audit_lines(lines, conformed_rules(spark, root), pickup=True)
+    return judged_lines(spark, root).filter(_is_pickup_line()).select(
+        "line_no", "hits", "verdict", "rule_ids", "sizes"
+    )
 
 
 def audit_verdict_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -130,13 +155,7 @@ def split_runs_at_rule_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_rule_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Whole audit: one verdict row per atom line of both kinds, with the atom's columns."""
-    lines = atom_delivery_order(spark, root)
-    rules = conformed_rules(spark, root)
-    out = []
-    for pickup in (False, True):
-        mine = lines.filter(_is_pickup_line() if pickup else ~_is_pickup_line())
-        out.append(match.with_verdicts(mine, match.atom_verdicts(mine, rules, pickup)))
-    return out[0].unionByName(out[1]).select(
+    return judged_lines(spark, root).select(
         "line_no", "hits", "verdict", "rule_ids", "sizes", "kind", *match.AUDIT_ATOM_KEY
     )
 
