@@ -263,9 +263,13 @@ def _family_job(pickup: bool, with_log: bool):
 
 
 def family_partitions(spark) -> int:
-    """Tasks for per-family Python work: the shuffle setting, at least four per core."""
+    """Tasks for per-family Python work: the shuffle setting, at least sixteen per core.
+
+    Family costs are very uneven (a few families hold most rules), so many small tasks let the
+    scheduler hand the next task to whichever core frees up first.
+    """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+    return max(shuffle, 16 * spark.sparkContext.defaultParallelism)
 
 
 def high_compress(
