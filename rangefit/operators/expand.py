@@ -15,6 +15,15 @@ NON_PICKUP_ATOM_KEY = ["make", "model", "year", "body", "version", "size"]
 PICKUP_ATOM_KEY = ["car", "make", "model", "year", "version", "cab", "bed", "size"]
 
 
+def explode_into(df: DataFrame, name: str, array_col: str) -> DataFrame:
+    """One row per element of ``array_col`` as column ``name``; rows with an empty array vanish.
+
+    Written as an outer explode plus a null filter: an inner explode makes the optimizer add a
+    non-empty-array filter below it that re-evaluates the whole array expression per row.
+    """
+    return df.withColumn(name, F.explode_outer(array_col)).filter(F.col(name).isNotNull())
+
+
 def _or_blank(tokens: Column) -> Column:
     """A token list, or [''] when it is empty, so a row without tokens still gives one row."""
     return F.when(F.size(tokens) == 0, F.array(F.lit(""))).otherwise(tokens)
@@ -22,9 +31,8 @@ def _or_blank(tokens: Column) -> Column:
 
 def explode_years(rows: DataFrame, id_col: str = "row_id", years_col: str = "years") -> DataFrame:
     """One row per (id, distinct year) named by the cleaned year text; rows naming none vanish."""
-    return rows.select(
-        F.col(id_col), F.explode(year_list(clean(years_col))).alias("year")
-    )
+    years = rows.select(F.col(id_col), year_list(clean(years_col)).alias("_years"))
+    return explode_into(years, "year", "_years").drop("_years")
 
 
 def model_tokens(model: Column) -> Column:
@@ -39,15 +47,17 @@ def slash_tokens(text: Column) -> Column:
 
 def explode_models(sized: DataFrame) -> DataFrame:
     """One row per (row_id, model) of sized non-pickup rows."""
-    return sized.filter(F.col("kind") == F.lit(NON_PICKUP)).select(
-        "row_id", F.explode(model_tokens(F.col("model"))).alias("model")
+    rows = sized.filter(F.col("kind") == F.lit(NON_PICKUP)).select(
+        "row_id", model_tokens(F.col("model")).alias("_models")
     )
+    return explode_into(rows, "model", "_models").drop("_models")
 
 
 def explode_body_cab_tokens(sized: DataFrame) -> DataFrame:
     """Body tokens of non-pickup rows and cab tokens of pickup rows, one row per (row_id, token)."""
     source = F.when(F.col("kind") == F.lit(PICKUP), F.col("cab")).otherwise(F.col("body"))
-    return sized.select("row_id", "kind", F.explode(slash_tokens(source)).alias("token"))
+    rows = sized.select("row_id", "kind", slash_tokens(source).alias("_tokens"))
+    return explode_into(rows, "token", "_tokens").drop("_tokens")
 
 
 def version_scopes(sized: DataFrame) -> DataFrame:
@@ -80,9 +90,9 @@ def non_pickup_atom_rows(sized: DataFrame) -> DataFrame:
             years.alias("_years"),
             slash_tokens(F.col("body")).alias("_bodies"),
         )
-        .withColumn("model", F.explode("_models"))
-        .withColumn("year", F.explode("_years"))
-        .withColumn("body", F.explode("_bodies"))
+        .transform(lambda d: explode_into(d, "model", "_models"))
+        .transform(lambda d: explode_into(d, "year", "_years"))
+        .transform(lambda d: explode_into(d, "body", "_bodies"))
         .select("row_id", "make", "model", "year", "body", "version", "size", "start_year")
     )
 
@@ -111,8 +121,8 @@ def pickup_atom_rows(sized: DataFrame) -> DataFrame:
             year_list(F.col("years")).alias("_years"),
             slash_tokens(F.col("cab")).alias("_cabs"),
         )
-        .withColumn("year", F.explode("_years"))
-        .withColumn("cab", F.explode("_cabs"))
+        .transform(lambda d: explode_into(d, "year", "_years"))
+        .transform(lambda d: explode_into(d, "cab", "_cabs"))
         .select("row_id", *PICKUP_ATOM_KEY)
     )
 
@@ -154,10 +164,10 @@ def atom_rows_both(sized: DataFrame) -> DataFrame:
                 F.coalesce(F.col("_start"), F.array_min("_years"))
             ),
         )
-        .withColumn("model", F.explode("_models"))
-        .withColumn("year", F.explode("_years"))
-        .withColumn("body", F.explode("_bodies"))
-        .withColumn("cab", F.explode("_cabs"))
+        .transform(lambda d: explode_into(d, "model", "_models"))
+        .transform(lambda d: explode_into(d, "year", "_years"))
+        .transform(lambda d: explode_into(d, "body", "_bodies"))
+        .transform(lambda d: explode_into(d, "cab", "_cabs"))
         .select(
             "row_id", "kind", "car", "make", "model", "year", "body", "version", "cab", "bed",
             "size", "start_year",
@@ -197,13 +207,10 @@ def adapter_candidates(sized_with_submodels: DataFrame) -> DataFrame:
     )
     return (
         sized_with_submodels.select(
-            "size", F.explode(kept).alias("_e"), year_list(F.col("years")).alias("_years")
-        )
-        .select(
-            F.explode("_years").alias("year"),
-            F.col("_e.make").alias("make"),
-            F.col("_e.model").alias("model"),
-            "size",
+            "size", kept.alias("_entries"), year_list(F.col("years")).alias("_years")
         )
+        .transform(lambda d: explode_into(d, "_e", "_entries"))
+        .transform(lambda d: explode_into(d, "year", "_years"))
+        .select("year", F.col("_e.make").alias("make"), F.col("_e.model").alias("model"), "size")
         .distinct()
     )

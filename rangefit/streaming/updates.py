@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rangefit.functions.text import clean
 from rangefit.functions.years import year_list
 from rangefit.operators.conform import conform_columns, is_pickup_category
-from rangefit.operators.expand import model_tokens, slash_tokens
+from rangefit.operators.expand import explode_into, model_tokens, slash_tokens
 from rangefit.vocab import NON_PICKUP, PICKUP
 
 # Copies arrive at most this long after their first delivery (late lines lag up to 40 days).
@@ -59,10 +59,10 @@ def update_atoms(updates: DataFrame) -> DataFrame:
         F.when(is_pickup, bed).otherwise(F.lit("")).alias("bed"),
     ).filter(F.col("size") != F.lit(""))
     return (
-        lines.withColumn("model", F.explode("_models"))
-        .withColumn("year", F.explode("_years"))
-        .withColumn("body", F.explode("_bodies"))
-        .withColumn("cab", F.explode("_cabs"))
+        lines.transform(lambda d: explode_into(d, "model", "_models"))
+        .transform(lambda d: explode_into(d, "year", "_years"))
+        .transform(lambda d: explode_into(d, "body", "_bodies"))
+        .transform(lambda d: explode_into(d, "cab", "_cabs"))
         .select(*ATOM_COLUMNS, "edited_at", "received_at")
     )
 
