@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rangefit.functions.beds import bed_matches
 from rangefit.functions.versions import version_matches, version_tokens
+from rangefit.operators.expand import explode_into
 
 
 
@@ -22,10 +23,10 @@ def rule_keys(conformed_rules: DataFrame) -> DataFrame:
     A rule names a handful of models and years, so this multiplies the rule table by a small
     constant and turns matching into a join on (make, model, year).
     """
-    return conformed_rules.select(
+    rules = conformed_rules.select(
         "rule_id",
         "make",
-        F.explode("models").alias("model"),
+        "models",
         "years",
         F.col("version").alias("rule_version"),
         version_tokens(F.col("version")).alias("rule_tokens"),
@@ -33,7 +34,12 @@ def rule_keys(conformed_rules: DataFrame) -> DataFrame:
         "cabs",
         F.col("bed").alias("rule_bed"),
         F.col("size").alias("rule_size"),
-    ).select("*", F.explode("years").alias("year")).drop("years")
+    )
+    return (
+        rules.transform(lambda d: explode_into(d, "model", "models"))
+        .transform(lambda d: explode_into(d, "year", "years"))
+        .drop("models", "years")
+    )
 
 
 def non_pickup_rules(conformed_rules: DataFrame) -> DataFrame:
