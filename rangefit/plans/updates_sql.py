@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rangefit.plans.sheet_sql import CLEANED_ROWS, _pickup_category, _size, clean
+from rangefit.plans.sheet_sql import CLEANED_ROWS, _pickup_category, _size, clean, tokens, year_list
 
 UPDATES_CTE = f"""
 u_lines AS (
@@ -51,3 +51,45 @@ SELECT source, id, kind, make, model, years, body, version, cab, bed, car, size
 RESOLVE_UPDATE_ALIASES_SQL = f"""
 WITH {UPDATES_CTE}
 SELECT update_id, make, model, years, body, version, size, category, cab, bed, car FROM u_lines"""
+
+
+def _atoms_of(source: str) -> str:
+    """Distinct atoms (kind, make, model, year, version, body, cab, bed, size) of routed rows."""
+    return f"""
+    SELECT DISTINCT kind, make, m.model, y.year, version, b.body, c.cab,
+           CASE WHEN kind = '皮卡' THEN bed ELSE '' END AS bed, size
+    FROM {source},
+         unnest(CASE WHEN kind = '皮卡' THEN [model] ELSE {tokens('model', '[|]')} END) AS m(model),
+         unnest({year_list('years')}) AS y(year),
+         unnest(CASE WHEN kind = '皮卡' THEN [''] ELSE {tokens('body', '/')} END) AS b(body),
+         unnest(CASE WHEN kind = '皮卡' THEN {tokens('cab', '/')} ELSE [''] END) AS c(cab)"""
+
+
+STREAM_UPDATE_ATOMS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT update_id, {clean('make')} AS make, {clean('model_name')} AS model,
+         {clean('version')} AS version, {_size('final_size', 'matched_size')} AS size,
+         {clean('years')} AS years, {clean('body')} AS body, {clean('cab')} AS cab,
+         {clean('bed_ft')} AS bed, {clean('category')} AS category
+  FROM size_updates
+),
+routed AS (
+  SELECT *, CASE WHEN {_pickup_category('category')} OR (category = '' AND (cab <> '' OR bed <> ''))
+                 THEN '皮卡' ELSE '非皮卡' END AS kind
+  FROM lines WHERE size <> ''
+)
+SELECT DISTINCT update_id, kind, make, m.model, y.year, version, b.body, c.cab,
+       CASE WHEN kind = '皮卡' THEN bed ELSE '' END AS bed, size
+FROM routed,
+     unnest(CASE WHEN kind = '皮卡' THEN [model] ELSE {tokens('model', '[|]')} END) AS m(model),
+     unnest({year_list('years')}) AS y(year),
+     unnest(CASE WHEN kind = '皮卡' THEN [''] ELSE {tokens('body', '/')} END) AS b(body),
+     unnest(CASE WHEN kind = '皮卡' THEN {tokens('cab', '/')} ELSE [''] END) AS c(cab)"""
+
+ATOMS_CHANGED_BY_UPDATES_SQL = f"""
+WITH {CLEANED_ROWS}, {UPDATES_CTE},
+before AS ({_atoms_of('sized')}),
+after AS ({_atoms_of('merged')})
+SELECT *, 'added' AS change FROM (SELECT * FROM after EXCEPT SELECT * FROM before)
+UNION ALL
+SELECT *, 'removed' FROM (SELECT * FROM before EXCEPT SELECT * FROM after)"""

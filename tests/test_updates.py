@@ -12,6 +12,7 @@ from rangefit.plans import updates, updates_sql
 CASES = [
     (updates.apply_size_updates, updates_sql.APPLY_SIZE_UPDATES_SQL),
     (updates.resolve_update_aliases, updates_sql.RESOLVE_UPDATE_ALIASES_SQL),
+    (updates.atoms_changed_by_updates, updates_sql.ATOMS_CHANGED_BY_UPDATES_SQL),
 ]
 
 
@@ -22,6 +23,14 @@ def test_updates_match_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_atoms_match_sql(spark, data_root, folder):
+    from rangefit.streaming import updates as streams
+
+    root = os.path.join(data_root, folder)
+    assert_same(streams.stream_update_atoms(spark, root), duck(root), updates_sql.STREAM_UPDATE_ATOMS_SQL)
+
+
 def test_refresh_equals_full_rebuild(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     refreshed = updates.refresh_lossless_rules(spark, root)
