@@ -359,3 +359,17 @@ FROM fam_lines WHERE make = '' OR len(pieces) < 2
 UNION
 SELECT k.list_no, 'overridden', k.model FROM kept k JOIN last l USING (make_key, model)
 WHERE k.list_no < l.last_no"""
+
+FAMILY_RUN_COUNTS_SQL = f"""
+WITH {CLEANED_ROWS}, {NON_PICKUP_ATOMS_CTE}, {PICKUP_ATOMS_CTE}, {FAMILY_DIMENSION_CTE},
+rules AS (
+  SELECT '非皮卡' AS kind, make, model, size
+  FROM ({_runs('np_atoms', ['make', 'model', 'body', 'version', 'size'])})
+  UNION ALL
+  SELECT '皮卡', make, model, size
+  FROM ({_runs('p_atoms', ['car', 'make', 'model', 'version', 'cab', 'bed', 'size'])})
+)
+SELECT r.kind, r.make, coalesce(f.family, r.model) AS family, count(*) AS rules,
+       count(DISTINCT r.model) AS models, count(DISTINCT r.size) AS sizes
+FROM rules r LEFT JOIN fam_dim f ON lower(r.make) = f.make_key AND lower(r.model) = f.model_key
+GROUP BY 1, 2, 3"""

@@ -31,6 +31,7 @@ CASES = [
     (sheet.render_pickup_lossless, sheet_sql.RENDER_PICKUP_LOSSLESS_SQL),
     (sheet.hide_sole_body, sheet_sql.HIDE_SOLE_BODY_SQL),
     (sheet.family_list_problems, sheet_sql.FAMILY_LIST_PROBLEMS_SQL),
+    (sheet.family_run_counts, sheet_sql.FAMILY_RUN_COUNTS_SQL),
 ]
 
 
