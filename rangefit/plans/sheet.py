@@ -7,13 +7,11 @@ DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rangefit.operators import conform, expand, families, runs
-from rangefit.operators.expand import PICKUP_ATOM_KEY
 from rangefit.sources.tables import read_table
-from rangefit.vocab import NON_PICKUP, PICKUP
+from rangefit.vocab import PICKUP
 
 
 def sized_rows(spark: SparkSession, root: str) -> DataFrame:

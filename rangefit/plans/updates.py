@@ -17,7 +17,6 @@ from rangefit.operators.conform import resolve_update_aliases as resolve
 from rangefit.plans.sheet import family_dimension, sized_rows
 from rangefit.session import cut_lineage
 from rangefit.sources.tables import read_table
-from rangefit.vocab import NON_PICKUP, PICKUP
 
 VEHICLE_KEY = ["kind", "make", "model", "years", "body", "version", "cab", "bed", "car"]
 MERGED_COLUMNS = ["source", "id", *VEHICLE_KEY, "size"]
