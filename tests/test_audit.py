@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
+from conftest import assert_same, duck
 from rangefit.operators import greedy
-from rangefit.plans import audit
+from rangefit.plans import audit, audit_sql
 
 
 def _version_ok(rule_version: str, atom_version: str) -> bool:
@@ -64,3 +67,17 @@ def test_audit_matches_direct_evaluation(spark, data_root):
     assert actual == expected
     numbers = sorted(r.line_no for r in got)
     assert numbers == list(range(2, len(got) + 2))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (audit.conform_rule_sheet, audit_sql.CONFORM_RULE_SHEET_SQL),
+        (audit.split_runs_at_rule_bounds, audit_sql.SPLIT_RUNS_AT_RULE_BOUNDS_SQL),
+    ],
+    ids=["conform_rule_sheet", "split_runs_at_rule_bounds"],
+)
+def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
+    root = os.path.join(data_root, folder)
+    assert_same(job(spark, root), duck(root), sql)
