@@ -61,3 +61,47 @@ FROM (
          list_concat(list_transform(inner_cuts, lambda c: c - 1), [year_end]) AS ends
   FROM bounds
 ), range(1, len(starts) + 1) AS t(i)"""
+
+
+def version_tokens(v: str) -> str:
+    """Ordered distinct version tokens: scope labels removed, 'K/T'-style slashes kept."""
+    text = f"regexp_replace({v}, '\\b(?:INCL|Incl|incl|EXCL|Excl|excl|EXP|Exp|exp)\\s*:', '', 'g')"
+    text = f"regexp_replace({text}, '\\b([A-Za-z])\\s*/\\s*([A-Za-z])\\b', '\\1' || chr(1) || '\\2', 'g')"
+    split = f"list_transform(string_split({text}, '/'), lambda p: replace({trim_space('p')}, chr(1), '/'))"
+    return _ordered_distinct(f"list_filter({split}, lambda p: p <> '')")
+
+
+def version_match(rule_v: str, atom_v: str) -> str:
+    overlap = f"len(list_intersect({version_tokens(rule_v)}, {version_tokens(atom_v)})) > 0"
+    return (
+        f"(CASE WHEN {rule_v} = '' THEN {atom_v} = '' "
+        f"WHEN lower({rule_v}) LIKE 'incl:%' THEN ({atom_v} = '' OR {overlap}) ELSE {overlap} END)"
+    )
+
+
+MATCH_NON_PICKUP_ATOMS_SQL = f"""
+WITH {CLEANED_ROWS}, {NON_PICKUP_ATOMS_CTE}, {RULES_CTE},
+keys AS (
+  SELECT rule_id, make, m.model, y.year, version AS rule_version, bodies, size AS rule_size
+  FROM rules, unnest(models) AS m(model), unnest(years) AS y(year)
+  WHERE len(cabs) = 0 AND bed = '' AND size <> ''
+)
+SELECT DISTINCT a.make, a.model, a.year, a.body, a.version, a.size, k.rule_id, k.rule_size
+FROM np_atoms a JOIN keys k ON a.make = k.make AND a.model = k.model AND a.year = k.year
+WHERE (len(k.bodies) = 0 OR list_contains(k.bodies, a.body))
+  AND {version_match('k.rule_version', 'a.version')}"""
+
+ATOMS_IN_RULE_SCOPE_SQL = f"""
+WITH pairs AS ({MATCH_NON_PICKUP_ATOMS_SQL})
+SELECT make, model, year, body, version, size, count(DISTINCT rule_id) AS n_rules,
+       count(DISTINCT rule_id) FILTER (WHERE rule_size = size) AS n_same_size
+FROM pairs GROUP BY make, model, year, body, version, size"""
+
+RULE_SHEET_OVERLAPS_SQL = f"""
+WITH pairs AS ({MATCH_NON_PICKUP_ATOMS_SQL})
+SELECT a.rule_id AS rule_a, b.rule_id AS rule_b, count(*) AS shared
+FROM pairs a JOIN pairs b
+  ON a.make = b.make AND a.model = b.model AND a.year = b.year AND a.body = b.body
+ AND a.version = b.version AND a.size = b.size
+WHERE a.rule_id < b.rule_id AND a.rule_size <> b.rule_size
+GROUP BY 1, 2"""

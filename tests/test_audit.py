@@ -75,8 +75,11 @@ def test_audit_matches_direct_evaluation(spark, data_root):
     [
         (audit.conform_rule_sheet, audit_sql.CONFORM_RULE_SHEET_SQL),
         (audit.split_runs_at_rule_bounds, audit_sql.SPLIT_RUNS_AT_RULE_BOUNDS_SQL),
+        (audit.match_non_pickup_atoms, audit_sql.MATCH_NON_PICKUP_ATOMS_SQL),
+        (audit.atoms_in_rule_scope, audit_sql.ATOMS_IN_RULE_SCOPE_SQL),
+        (audit.rule_sheet_overlaps, audit_sql.RULE_SHEET_OVERLAPS_SQL),
     ],
-    ids=["conform_rule_sheet", "split_runs_at_rule_bounds"],
+    ids=["conform_rule_sheet", "split_runs_at_rule_bounds", "match_non_pickup", "atoms_in_scope", "overlaps"],
 )
 def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
     root = os.path.join(data_root, folder)
