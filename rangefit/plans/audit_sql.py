@@ -105,3 +105,38 @@ FROM pairs a JOIN pairs b
  AND a.version = b.version AND a.size = b.size
 WHERE a.rule_id < b.rule_id AND a.rule_size <> b.rule_size
 GROUP BY 1, 2"""
+
+
+def _non_pickup_audit_sql() -> str:
+    from rangefit.plans.sheet_sql import ATOM_DELIVERY_ORDER_SQL
+
+    return f"""
+WITH {RULES_CTE},
+lines AS (SELECT * FROM ({ATOM_DELIVERY_ORDER_SQL}) WHERE cab = '' AND bed = ''),
+keys AS (
+  SELECT rule_id, make, m.model, y.year, version AS rule_version, bodies, size AS rule_size
+  FROM rules, unnest(models) AS m(model), unnest(years) AS y(year)
+  WHERE len(cabs) = 0 AND bed = '' AND size <> ''
+),
+hits AS (
+  SELECT l.line_no, k.rule_id, k.rule_size, l.size
+  FROM lines l JOIN keys k ON l.make = k.make AND l.model = k.model AND l.year = k.year
+  WHERE {version_match('k.rule_version', 'l.version')}
+    AND (len(k.bodies) = 0 OR list_contains(k.bodies, l.body))
+),
+per_line AS (
+  SELECT line_no, count(DISTINCT rule_id) AS hits,
+         count(DISTINCT rule_id) FILTER (WHERE rule_size = size) AS same,
+         list_sort(list(DISTINCT rule_id)) AS rule_ids, list_sort(list(DISTINCT rule_size)) AS sizes
+  FROM hits GROUP BY line_no
+)
+SELECT l.line_no, coalesce(p.hits, 0) AS hits,
+       CASE WHEN coalesce(p.hits, 0) = 0 THEN 'MISS'
+            WHEN p.hits = 1 AND p.same = 1 THEN 'OK'
+            WHEN p.same = 0 THEN 'SIZE_MISMATCH' ELSE 'MULTI' END AS verdict,
+       coalesce(p.rule_ids, CAST([] AS BIGINT[])) AS rule_ids,
+       coalesce(p.sizes, CAST([] AS VARCHAR[])) AS sizes
+FROM lines l LEFT JOIN per_line p USING (line_no)"""
+
+
+AUDIT_NON_PICKUP_RULES_SQL = _non_pickup_audit_sql()

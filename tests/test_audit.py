@@ -78,8 +78,9 @@ def test_audit_matches_direct_evaluation(spark, data_root):
         (audit.match_non_pickup_atoms, audit_sql.MATCH_NON_PICKUP_ATOMS_SQL),
         (audit.atoms_in_rule_scope, audit_sql.ATOMS_IN_RULE_SCOPE_SQL),
         (audit.rule_sheet_overlaps, audit_sql.RULE_SHEET_OVERLAPS_SQL),
+        (audit.audit_non_pickup_rules, audit_sql.AUDIT_NON_PICKUP_RULES_SQL),
     ],
-    ids=["conform_rule_sheet", "split_runs_at_rule_bounds", "match_non_pickup", "atoms_in_scope", "overlaps"],
+    ids=["conform_rule_sheet", "split_runs_at_rule_bounds", "match_non_pickup", "atoms_in_scope", "overlaps", "audit_np"],
 )
 def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
     root = os.path.join(data_root, folder)
