@@ -140,3 +140,16 @@ FROM lines l LEFT JOIN per_line p USING (line_no)"""
 
 
 AUDIT_NON_PICKUP_RULES_SQL = _non_pickup_audit_sql()
+
+VERSION_SCOPES_SQL = f"""
+WITH {CLEANED_ROWS}
+SELECT row_id, version, (version = '' OR lower(version) LIKE 'incl:%') AS has_base,
+       {version_tokens('version')} AS tokens
+FROM sized"""
+
+DOOR_KEYS_SQL = f"""
+WITH {CLEANED_ROWS}
+SELECT row_id,
+       array_to_string(list_sort(list_distinct(flatten(list_transform({version_tokens('version')},
+         lambda t: regexp_extract_all(lower(t), '\\b([24])\\s*(?:-| )?\\s*(?:door|dr)\\b', 1))))), '/') AS door_key
+FROM sized WHERE kind = '非皮卡'"""

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import assert_same, duck
 from rangefit.operators import greedy
-from rangefit.plans import audit, audit_sql
+from rangefit.plans import audit, audit_sql, sheet
 
 
 def _version_ok(rule_version: str, atom_version: str) -> bool:
@@ -79,8 +79,19 @@ def test_audit_matches_direct_evaluation(spark, data_root):
         (audit.atoms_in_rule_scope, audit_sql.ATOMS_IN_RULE_SCOPE_SQL),
         (audit.rule_sheet_overlaps, audit_sql.RULE_SHEET_OVERLAPS_SQL),
         (audit.audit_non_pickup_rules, audit_sql.AUDIT_NON_PICKUP_RULES_SQL),
+        (sheet.version_scopes, audit_sql.VERSION_SCOPES_SQL),
+        (sheet.door_keys, audit_sql.DOOR_KEYS_SQL),
+    ],
+    ids=[
+        "conform_rule_sheet",
+        "split_runs_at_rule_bounds",
+        "match_non_pickup",
+        "atoms_in_scope",
+        "overlaps",
+        "audit_np",
+        "version_scopes",
+        "door_keys",
     ],
-    ids=["conform_rule_sheet", "split_runs_at_rule_bounds", "match_non_pickup", "atoms_in_scope", "overlaps", "audit_np"],
 )
 def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
     root = os.path.join(data_root, folder)
