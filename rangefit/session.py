@@ -1,10 +1,10 @@
-"""Spark session settings suited to these jobs."""
+"""Spark session settings suited to these jobs, and where they keep intermediate tables."""
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -12,8 +12,7 @@ def build_session(
 ) -> SparkSession:
     """A session with AQE, UTC time and the UI off.
 
-    A checkpoint folder is only chosen here for local runs where none is configured; on a
-    cluster ``spark.checkpoint.dir`` must name a shared folder.
+    On a cluster, set ``spark.checkpoint.dir`` to a folder that all executors share.
     """
     builder = (
         SparkSession.builder.appName(app)
@@ -28,33 +27,41 @@ def build_session(
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
-    return spark
+    return builder.getOrCreate()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Use the configured checkpoint folder; pick a fresh local one only in local mode."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
+
+    ``spark.checkpoint.dir`` decides; without it, a folder beside the warehouse tables is used,
+    which executors share just as well.
+    """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="rangefit-ckpt-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
-        return folder
-    return None
+    return folder
 
 
-def cut_lineage(df):
-    """Checkpoint to the shared checkpoint folder when one is set, else persist.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The same rows, read back from the shared checkpoint folder.
 
-    Used after expensive grouped Python stages whose output feeds several tables, so a lost
-    executor does not re-run them.
+    Used after expensive stages whose output feeds several tables, so that a lost executor
+    does not re-run them.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows as a compressed table in the shared folder: column-pruned when read again."""
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
