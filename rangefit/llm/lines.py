@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangefit.session import new_table_path
+from rangefit.session import new_table_path, written
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -138,7 +138,9 @@ def repeated_lines(
     runs = LineRuns(spark)
     for k in range(len(cuts), -1, -1):
         runs.add(lines.where(F.col("batch") == k).drop("batch"))
-    lost = lines.join(runs.repeated(min_docs), KEY).where(F.col("doc_id") != F.col("keeper"))
+    # read back, both sides of the join are dealt out anew, so Spark can split a very common line
+    repeated = written(runs.repeated(min_docs), "repeated-lines")
+    lost = lines.join(repeated, KEY).where(F.col("doc_id") != F.col("keeper"))
     return lost.groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("lost"))
 
 
