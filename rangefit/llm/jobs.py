@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangefit.llm import lines, packing, quality
+from rangefit.llm import decontaminate, fingerprint, lines, neardup, packing, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,24 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     cut = lines.drop_repeated_lines(docs)
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return neardup.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def shard_placements(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, out of 64."""
+    return sharding.assign_shards(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to an edited text and to the next document."""
+    return fingerprint.fingerprint_with_next(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in each document."""
+    docs = _table(spark, folder, "documents")
+    return decontaminate.find_leaks(docs, _table(spark, folder, "benchmark"))
