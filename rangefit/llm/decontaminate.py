@@ -2,9 +2,9 @@
 
 The benchmark is indexed, and every passage of every document is a query against it. Impacts are
 divided by the item's score against itself, so one threshold serves items of every length.
-Retrieval is block-max WAND: posting lists are skipped wherever their greatest impacts can't reach
-the threshold. Its first test - do the greatest impacts of a passage's words reach the threshold
-at all - is made for all passages of a text at once and ends most of them.
+Retrieval is block-max WAND over posting lists cut at fixed blocks of items: a block is skipped
+where the greatest impacts in it, summed over a passage's words, can't reach the threshold. These
+sums are taken for all passages of a text at once and leave few blocks to open.
 
 A retrieved item counts as leaked if the passage holds enough of the five-word runs of both its
 question and its answer. The answer is the item's last line, or its last sentence if it is one
@@ -14,7 +14,6 @@ line.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from rangefit.llm.words import shingle_hashes, word_hashes
 
 #: Share of an item's score against itself that a passage must reach.
-LEAST_SCORE = 0.5
+LEAST_SCORE = 0.6
 #: Share of the question's and of the answer's word runs that a passage must hold.
 LEAST_OVERLAP = 0.8
 
@@ -34,7 +33,10 @@ LEAST_OVERLAP = 0.8
 #: broadcast by itself and put to all documents.
 INDEX_CHARS = 20_000_000
 
-_BLOCK = 64
+#: Neighbouring items whose postings share one greatest impact per term.
+_BLOCK = 4
+#: Block sums held at a time.
+_SUMS = 1 << 20
 _K1, _B = 1.2, 0.75
 
 LEAK_SCHEMA = "doc_id long, item_id long, score double, question double, answer double"
@@ -51,16 +53,22 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 @dataclass
 class ItemIndex:
-    """Posting lists by term, with the greatest impact per list and per block of postings."""
+    """Posting lists by term, each cut at fixed blocks of items.
+
+    The blocks of term t are entries ``cut[t]`` to ``cut[t + 1]``; entry e covers postings
+    ``first[e]`` to ``first[e + 1]`` of block ``block[e]``, none with more impact than ``most[e]``.
+    """
 
     item_ids: list[int]
     parts: list[tuple[np.ndarray, np.ndarray]]
     window: int
     terms: np.ndarray
+    cut: np.ndarray
+    block: np.ndarray
+    first: np.ndarray
     most: np.ndarray
-    items: list[list[int]]
-    impacts: list[list[float]]
-    blocks: list[list[float]]
+    items: np.ndarray
+    impacts: np.ndarray
 
 
 def build_index(items: list[tuple[int, str]]) -> ItemIndex | None:
@@ -80,61 +88,84 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex | None:
     impact = rarity[which] * often * (_K1 + 1) / (often + length[item])
     impact /= np.bincount(item, impact)[item]
     order = np.lexsort((item, which))
-    ends = np.cumsum(spread)[:-1]
-    lists = np.split(impact[order], ends)
+    which, item, impact = which[order], item[order], impact[order]
+    new = np.ones(len(item), bool)
+    new[1:] = (which[1:] != which[:-1]) | (item[1:] // _BLOCK != item[:-1] // _BLOCK)
+    first = np.flatnonzero(new)
     return ItemIndex(
         item_ids=[i for i, _, _ in rows],
         parts=[tuple(word_hashes(p) for p in question_and_answer(t)) for _, t, _ in rows],
         window=int(size.max()),
         terms=terms,
-        most=np.array([x.max() for x in lists]),
-        items=[x.tolist() for x in np.split(item[order], ends)],
-        impacts=[x.tolist() for x in lists],
-        blocks=[np.maximum.reduceat(x, np.arange(0, len(x), _BLOCK)).tolist() for x in lists],
+        cut=np.searchsorted(which[first], np.arange(len(terms) + 1)),
+        block=item[first] // _BLOCK,
+        first=np.append(first, len(item)),
+        most=np.maximum.reduceat(impact, first),
+        items=item,
+        impacts=impact,
     )
 
 
-def retrieve(index: ItemIndex, terms: list[int], least: float) -> list[tuple[int, float]]:
-    """Block-max WAND: (item, score) of all items that the distinct ``terms`` score ``least`` on."""
+def _entries(index: ItemIndex, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The block entries of all terms, and for each the position of its term."""
+    count = index.cut[terms + 1] - index.cut[terms]
+    owner = np.repeat(np.arange(len(terms)), count)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    return index.cut[terms][owner] + within, owner
+
+
+def retrieve(
+    index: ItemIndex, terms: np.ndarray, block: int, least: float
+) -> list[tuple[int, float]]:
+    """WAND in one block: (item, score) of the items that the distinct ``terms`` score enough on."""
+    entries, _ = _entries(index, terms)
+    entries = entries[index.block[entries] == block]
+    if index.most[entries].sum() < least:
+        return []
+    lists = []
+    for e in entries.tolist():
+        part = slice(index.first[e], index.first[e + 1])
+        postings = list(zip(index.items[part].tolist(), index.impacts[part].tolist(), strict=True))
+        lists.append((index.most[e], postings[::-1]))
     found = []
-    at = dict.fromkeys(terms, 0)
-    open_lists = [(index.items[t][0], t) for t in terms]
-    while True:
-        open_lists.sort()
+    while lists:
+        lists.sort(key=lambda x: x[1][-1][0])
         bound, pivot = 0.0, None
-        for k, (item, t) in enumerate(open_lists):
-            bound += index.most[t]
+        for most, postings in lists:
+            bound += most
             if bound >= least:
-                pivot = item
+                pivot = postings[-1][0]
                 break
         if pivot is None:
-            return found
-        while k + 1 < len(open_lists) and open_lists[k + 1][0] == pivot:
-            k += 1
-        ahead = open_lists[: k + 1]
-        bound, beyond = 0.0, open_lists[k + 1][0] if k + 1 < len(open_lists) else len(index.parts)
-        for _, t in ahead:
-            place = bisect_left(index.items[t], pivot, at[t])
-            if place == len(index.items[t]):
-                continue
-            block = place // _BLOCK
-            bound += index.blocks[t][block]
-            last = index.items[t][min(len(index.items[t]), (block + 1) * _BLOCK) - 1]
-            beyond = min(beyond, last + 1)
-        goal = pivot
-        if bound < least:  # nothing up to the end of the nearest block can reach the threshold
-            goal = max(beyond, pivot + 1)
-        elif ahead[0][0] == pivot:
-            score = sum(index.impacts[t][at[t]] for _, t in ahead)
-            if score >= least:
-                found.append((pivot, score))
-            goal = pivot + 1
-        rest = open_lists[k + 1 :]
-        for _, t in ahead:
-            at[t] = bisect_left(index.items[t], goal, at[t])
-            if at[t] < len(index.items[t]):
-                rest.append((index.items[t][at[t]], t))
-        open_lists = rest
+            break
+        score, full = 0.0, lists[0][1][-1][0] == pivot
+        for _, postings in lists:
+            while postings and postings[-1][0] < pivot:
+                postings.pop()
+            if full and postings and postings[-1][0] == pivot:
+                score += postings.pop()[1]
+        if full and score >= least:
+            found.append((pivot, score))
+        lists = [x for x in lists if x[1]]
+    return found
+
+
+def _open_blocks(
+    index: ItemIndex, cell: np.ndarray, term: np.ndarray, cells: int, least: float
+) -> Iterator[tuple[int, int]]:
+    """(cell, block) wherever the words of a cell and the next one may reach the threshold."""
+    blocks = (len(index.parts) - 1) // _BLOCK + 1
+    step = max(1, _SUMS // blocks)
+    for start in range(0, max(1, cells - 1), step):
+        part = slice(*np.searchsorted(cell, [start, start + step + 1]))
+        entries, owner = _entries(index, term[part])
+        at = (cell[part][owner] - start) * blocks + index.block[entries]
+        size = min(step + 1, cells - start)
+        sums = np.bincount(at, index.most[entries], size * blocks).reshape(size, blocks)
+        if size > 1:
+            sums = sums[:-1] + sums[1:]
+        for k, block in np.argwhere(sums >= least - 1e-9).tolist():
+            yield start + k, block
 
 
 def _held(part: np.ndarray, passage: np.ndarray) -> float:
@@ -153,25 +184,24 @@ def leaked_items(
 ) -> dict[int, tuple[float, float, float]]:
     """item_id -> (score, question overlap, answer overlap) of the items found in a text.
 
-    Passages are twice as long as the longest item and overlap by half, so an item lies whole in
-    at least one of them.
+    Passages are two neighbouring cells, each as long as the longest item, so an item lies whole
+    in at least one of them.
     """
     words = word_hashes(text)
     if not len(words):
         return {}
     near = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
-    known = index.terms[near] == words
-    sums = np.concatenate(([0.0], np.cumsum(np.where(known, index.most[near], 0.0))))
-    starts = np.arange(0, max(1, len(words) - index.window), index.window)
-    ends = np.minimum(starts + 2 * index.window, len(words))
+    known = np.flatnonzero(index.terms[near] == words)
+    cells = (len(words) - 1) // index.window + 1
+    cell, term = np.divmod(
+        np.unique(known // index.window * len(index.terms) + near[known]), len(index.terms)
+    )
     out: dict[int, tuple[float, float, float]] = {}
-    for k in np.flatnonzero(sums[ends] - sums[starts] >= least - 1e-9):
-        part = slice(starts[k], ends[k])
-        terms = np.unique(near[part][known[part]])
-        if index.most[terms].sum() < least:
-            continue
-        for item, score in retrieve(index, terms.tolist(), least):
-            question, answer = (_held(p, words[part]) for p in index.parts[item])
+    for k, block in _open_blocks(index, cell, term, cells, least):
+        passage = words[k * index.window : (k + 2) * index.window]
+        terms = np.unique(term[slice(*np.searchsorted(cell, [k, k + 2]))])
+        for item, score in retrieve(index, terms, block, least):
+            question, answer = (_held(p, passage) for p in index.parts[item])
             key = index.item_ids[item]
             if question >= overlap and answer >= overlap and score > out.get(key, (0.0,))[0]:
                 out[key] = (score, question, answer)
