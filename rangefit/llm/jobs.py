@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangefit.llm import decontaminate, fingerprint, lines, neardup, packing, quality, sharding
+from rangefit.llm import (
+    decontaminate,
+    extraction,
+    fingerprint,
+    lines,
+    neardup,
+    packing,
+    privacy,
+    quality,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +63,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items found in each document."""
     docs = _table(spark, folder, "documents")
     return decontaminate.find_leaks(docs, _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts, and all spans as kind:start:end."""
+    found = privacy.find_personal_data(_table(spark, folder, "documents"))
+    every = F.array_join(F.filter(F.array("base", "added"), lambda x: x != ""), ",")
+    return found.select(
+        "doc_id",
+        *[f"n_{kind}" for kind in privacy.KINDS],
+        F.sha2("base", 256).alias("base_sha256"),
+        every.alias("spans"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each page."""
+    return extraction.extract_main_text(_table(spark, folder, "pages"))

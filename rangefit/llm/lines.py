@@ -144,16 +144,8 @@ def repeated_lines(
     return lost.groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("lost"))
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS
-) -> DataFrame:
-    """All columns of the documents with ``text`` cut, then n_lines and n_dropped.
-
-    Lines of at least ``min_chars`` characters found in at least ``min_docs`` documents stay only
-    in the largest doc_id that has them, there in every place. Null text counts as one empty
-    line. Rows that share a doc_id are one document; rows without a doc_id keep all lines and do
-    not count as documents.
-    """
+def _kept_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """Each row of the documents as ``row``, its number of lines, and the lines it keeps."""
     lost = repeated_lines(docs, min_chars, min_docs)
     row = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     joined = row.join(lost, "doc_id", "left")
@@ -165,14 +157,34 @@ def drop_repeated_lines(
             | ~F.array_contains(F.col("lost"), _hashes(line_key(x))),
         )
     )
-    cut = joined.select("row", F.size(lines).alias("n"), kept.alias("kept"))
-    columns = [
-        F.array_join("kept", "\n").alias("text") if c == "text" else F.col("row")[c].alias(c)
-        for c in docs.columns
-        if c not in ("n_lines", "n_dropped")
-    ]
+    return joined.select("row", F.size(lines).cast("long").alias("n"), kept.alias("kept"))
+
+
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS
+) -> DataFrame:
+    """doc_id, text without repeated lines, n_lines (before) and n_dropped of every row.
+
+    Lines of at least ``min_chars`` characters found in at least ``min_docs`` documents stay only
+    in the largest doc_id that has them, there in every place. Null text counts as one empty
+    line. Rows that share a doc_id are one document; rows without a doc_id keep all lines and do
+    not count as documents.
+    """
+    return _kept_lines(docs, min_chars, min_docs).select(
+        "row.doc_id",
+        F.array_join("kept", "\n").alias("text"),
+        F.col("n").alias("n_lines"),
+        (F.col("n") - F.size("kept")).alias("n_dropped"),
+    )
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, with repeated lines taken out of ``text``.
+
+    A column ``n_chars`` is kept up to date.
+    """
+    cut = _kept_lines(docs, MIN_CHARS, MIN_DOCS).withColumn("text", F.array_join("kept", "\n"))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
     return cut.select(
-        *columns,
-        F.col("n").cast("long").alias("n_lines"),
-        (F.col("n") - F.size("kept")).cast("long").alias("n_dropped"),
+        *[new.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema]
     )
