@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rangefit.functions.text import _col, trim_space
 
-# Scope labels removed from version text when they start a word and precede a colon.
-_SCOPE_LABEL = r"(?U)\b(?:INCL|Incl|incl|EXCL|Excl|excl|EXP|Exp|exp)\s*:"
-# A slash between two lone letters ('K/T', 'R / V') is part of one token.
-_LONE_LETTER_SLASH = r"(?U)\b([A-Za-z])\s*/\s*([A-Za-z])\b"
-# Placeholder for a protected slash; control characters never survive cleaning.
-_KEEP_SLASH = "\u0001"
-# Door counts written in a version: '2dr', '4-door', '2 door'.
-_DOOR = r"(?U)\b([24])\s*(?:-| )?\s*(?:door|dr)\b"
+#: Words that label a version scope when they start a word and a colon follows.
+SCOPE_LABELS = ("incl", "excl", "exp")
+_LABEL = r"(?U)\b(?:%s)\s*:" % "|".join(
+    form for word in SCOPE_LABELS for form in (word, word.title(), word.upper())
+)
+_ENDS_ALONE = r"(?U)(?<!\w)[A-Za-z]\s*$"
+_STARTS_ALONE = r"(?U)^\s*[A-Za-z](?!\w)"
+_ALONE = r"(?U)^\s*[A-Za-z]\s*$"
 
 
 def has_base(v: Column | str) -> Column:
@@ -23,14 +23,33 @@ def has_base(v: Column | str) -> Column:
     return (v == F.lit("")) | F.lower(v).startswith("incl:")
 
 
+def _join_lone_letters(parts: Column) -> Column:
+    """Put back together what a slash between two lone letters had parted: 'K', 'T' is 'K/T'.
+
+    The parts are walked once. A letter joined to the one before it is used up, so 'K/T/V' is
+    'K/T' and 'V'.
+    """
+
+    def step(state: Column, part: Column) -> Column:
+        done, used = state["done"], state["used"]
+        last = F.element_at(done, -1)
+        joins = ~used & last.rlike(_ENDS_ALONE) & part.rlike(_STARTS_ALONE)
+        both = F.concat(F.rtrim(last), F.lit("/"), F.ltrim(part))
+        grown = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))
+        return F.struct(
+            F.when(joins, grown).otherwise(F.concat(done, F.array(part))).alias("done"),
+            (joins & part.rlike(_ALONE)).alias("used"),
+        )
+
+    first = F.struct(F.slice(parts, 1, 1).alias("done"), F.lit(False).alias("used"))
+    return F.aggregate(F.slice(parts, 2, F.size(parts)), first, step, lambda state: state["done"])
+
+
 def version_tokens(v: Column | str) -> Column:
     """Ordered distinct tokens of cleaned version text, scope labels removed."""
-    text = F.regexp_replace(_col(v), _SCOPE_LABEL, "")
-    text = F.regexp_replace(text, _LONE_LETTER_SLASH, "$1" + _KEEP_SLASH + "$2")
-    pieces = F.transform(
-        F.split(text, "/"), lambda p: F.translate(trim_space(p), _KEEP_SLASH, "/")
-    )
-    return F.array_distinct(F.filter(pieces, lambda p: p != F.lit("")))
+    parts = F.split(F.regexp_replace(_col(v), _LABEL, ""), "/")
+    parts = F.when(F.size(parts) > 1, _join_lone_letters(parts)).otherwise(parts)
+    return F.array_distinct(F.filter(F.transform(parts, trim_space), lambda p: p != F.lit("")))
 
 
 def version_matches(
@@ -53,11 +72,10 @@ def version_matches(
 
 
 def door_key(tokens: Column) -> Column:
-    """'2', '4', '2/4' or '' from door counts written in version tokens."""
-    digits = F.flatten(
-        F.transform(
-            tokens,
-            lambda t: F.regexp_extract_all(F.lower(t), F.lit(_DOOR), 1),
-        )
-    )
-    return F.array_join(F.array_sort(F.array_distinct(digits)), "/")
+    """'2', '4', '2/4' or '' from door counts written in version tokens: '2dr', '4-door', '2 door'."""
+
+    def named(count: str) -> Column:
+        written = rf"(?U)(?<!\w){count}\s*-?\s*(door|dr)(?!\w)"
+        return F.when(F.exists(tokens, lambda t: F.lower(t).rlike(written)), F.lit(count))
+
+    return F.concat_ws("/", named("2"), named("4"))

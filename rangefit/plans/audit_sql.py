@@ -64,11 +64,12 @@ FROM (
 
 
 def version_tokens(v: str) -> str:
-    """Ordered distinct version tokens: scope labels removed, 'K/T'-style slashes kept."""
-    text = f"regexp_replace({v}, '\\b(?:INCL|Incl|incl|EXCL|Excl|excl|EXP|Exp|exp)\\s*:', '', 'g')"
-    text = f"regexp_replace({text}, '\\b([A-Za-z])\\s*/\\s*([A-Za-z])\\b', '\\1' || chr(1) || '\\2', 'g')"
-    split = f"list_transform(string_split({text}, '/'), lambda p: replace({trim_space('p')}, chr(1), '/'))"
-    return _ordered_distinct(f"list_filter({split}, lambda p: p <> '')")
+    """Ordered distinct version tokens: longest stretches without a slash, save one in 'K/T'."""
+    labels = "|".join(["incl", "Incl", "INCL", "excl", "Excl", "EXCL", "exp", "Exp", "EXP"])
+    unlabelled = rf"regexp_replace({v}, '\b({labels})\s*:', '', 'g')"
+    stretches = rf"regexp_extract_all({unlabelled}, '(\b[A-Za-z]\s*/\s*[A-Za-z]\b|[^/])+')"
+    tidy = rf"list_transform({stretches}, lambda p: regexp_replace({trim_space('p')}, '\s*/\s*', '/'))"
+    return _ordered_distinct(f"list_filter({tidy}, lambda p: p <> '')")
 
 
 def version_match(rule_v: str, atom_v: str) -> str:

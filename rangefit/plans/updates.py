@@ -17,6 +17,7 @@ from rangefit.operators.conform import resolve_update_aliases as resolve
 from rangefit.plans.sheet import family_dimension, sized_rows
 from rangefit.session import cut_lineage
 from rangefit.sources.tables import read_table
+from rangefit.vocab import PICKUP
 
 VEHICLE_KEY = ["kind", "make", "model", "years", "body", "version", "cab", "bed", "car"]
 MERGED_COLUMNS = ["source", "id", *VEHICLE_KEY, "size"]
@@ -70,21 +71,24 @@ def as_sized(merged: DataFrame) -> DataFrame:
     )
 
 
-def atoms_of(sized: DataFrame) -> DataFrame:
-    """Distinct atoms of both kinds, car dropped."""
-    return expand.atom_rows_both(sized).select(*ATOM_KEY)
-
-
-def changed_atoms(sized: DataFrame, merged_sized: DataFrame) -> DataFrame:
+def changed_atoms(sized: DataFrame, merged_sized: DataFrame, by_car: bool = False) -> DataFrame:
     """Atoms only after the upsert ('added') or only before it ('removed').
 
+    With ``by_car``, a pickup fact under another car name is another fact, as it is in the rules.
+
     Both sides are tagged and grouped once by atom: an atom seen on one side only is a change.
     One shuffle, where two anti-joins would scan and shuffle each side twice.
     """
-    tagged = atoms_of(sized).withColumn("_after", F.lit(0)).unionByName(
-        atoms_of(merged_sized).withColumn("_after", F.lit(1))
-    )
-    sides = tagged.groupBy(*ATOM_KEY).agg(F.min("_after").alias("_lo"), F.max("_after").alias("_hi"))
+    key = [*ATOM_KEY, "car"] if by_car else ATOM_KEY
+
+    def side(rows: DataFrame, after: int) -> DataFrame:
+        atoms = expand.atom_rows_both(rows)
+        if by_car:
+            atoms = atoms.withColumn("car", F.when(F.col("kind") == F.lit(PICKUP), F.col("car")))
+        return atoms.select(*key, F.lit(after).alias("_after"))
+
+    tagged = side(sized, 0).unionByName(side(merged_sized, 1))
+    sides = tagged.groupBy(*key).agg(F.min("_after").alias("_lo"), F.max("_after").alias("_hi"))
     return sides.filter(F.col("_lo") == F.col("_hi")).select(
         *ATOM_KEY, F.when(F.col("_hi") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change")
     )
@@ -123,7 +127,12 @@ def refresh_rules(
     keep = families.with_family(previous, dim).join(touched, ["kind", "make", "family"], "left_anti")
     rows = families.with_family(
         merged_sized.withColumn("model_cell", F.col("model")).withColumn(
-            "model", F.explode(expand.model_tokens(F.col("model_cell")))
+            "model",
+            F.explode(
+                F.when(F.col("kind") == F.lit(PICKUP), F.array("model_cell")).otherwise(
+                    expand.model_tokens(F.col("model_cell"))
+                )
+            ),
         ),
         dim,
     ).join(touched, ["kind", "make", "family"], "left_semi")
@@ -148,7 +157,7 @@ def refresh_lossless_rules(spark: SparkSession, root: str) -> DataFrame:
         as_sized(merge_updates(sized, routed_updates(read_table(spark, root, "size_updates"))))
     )
     previous = lossless_both(sized)
-    return refresh_rules(previous, merged, changed_atoms(sized, merged), family_dimension(spark, root))
+    return refresh_rules(previous, merged, changed_atoms(sized, merged, by_car=True), family_dimension(spark, root))
 
 
 def upsert_rule_table(rules_by_family: DataFrame, path: str) -> None:

@@ -19,7 +19,7 @@ def read_sheet_tsv(
     """A headered tab-separated sheet with every column as text.
 
     'NA' and similar stay text; empty cells are ''. Headers are cleaned (BOM, padding) so the
-    conform step can map them. ``encoding`` may be 'utf-8', 'utf-8-sig' or 'gbk'. Quoted cells
+    conform step can map them. Rows get a ``row_id`` in file order unless the sheet has one. ``encoding`` may be 'utf-8', 'utf-8-sig' or 'gbk'. Quoted cells
     spanning lines need ``multi_line=True``, which reads each file in one task.
     """
     enc = encoding.lower()
@@ -47,7 +47,7 @@ def read_sheet_tsv(
     df = df.toDF(*cleaned)
     return df.select(
         [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns]
-        + [F.monotonically_increasing_id().alias("_scan_pos")]
+        + ([] if "row_id" in df.columns else [F.monotonically_increasing_id().alias("row_id")])
     )
 
 

@@ -2,8 +2,8 @@
 
 Each job reads the add-batch folder as a file stream, so a new file is picked up by the next
 trigger; progress and aggregation state live in the query's checkpoint, so a stopped job
-resumes where it left off. Redelivered copies repeat a line exactly (same update_id and
-received_at); a watermark on received_at bounds the de-duplication state.
+resumes where it left off. A line may land long after newer ones, and again as a copy, so the ids
+of all lines are kept as state: nothing is dropped for being late, and no line counts twice.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from rangefit.operators.conform import conform_columns, is_pickup_category
 from rangefit.operators.expand import explode_into, model_tokens, slash_tokens
 from rangefit.vocab import NON_PICKUP, PICKUP
 
-# Copies arrive at most this long after their first delivery (late lines lag up to 40 days).
-REDELIVERY_WINDOW = "45 days"
 ATOM_COLUMNS = ["update_id", "kind", "make", "model", "year", "version", "body", "cab", "bed", "size"]
 
 
@@ -72,8 +70,6 @@ def _paths(spark: SparkSession, source: str, job: str) -> tuple[str, str]:
     from rangefit.session import ensure_checkpoint_dir
 
     base = ensure_checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     root = f"{base.rstrip('/')}/rangefit-streams/{job}-{tag}"
     return f"{root}/checkpoint", f"{root}/table"
@@ -87,9 +83,7 @@ def read_updates_stream(spark: SparkSession, source: str, files_per_trigger: int
 
 
 def _distinct_lines(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicates(
-        ["update_id", "received_at"]
-    )
+    return stream.dropDuplicates(["update_id"])
 
 
 def _overwrite(path: str):

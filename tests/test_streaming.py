@@ -44,3 +44,32 @@ def test_update_atoms_count_each_line_once(spark, data_root):
     assert got.count() == got.distinct().count()
     batch = streams.update_atoms(read_table(spark, root, "size_updates")).select(*streams.ATOM_COLUMNS).distinct()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def _land(updates, folder, name: str, where: str) -> None:
+    updates.where(where).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+
+
+def test_lines_that_land_last_count_however_old_they_are(spark, data_root, tmp_path):
+    """The oldest lines land after newer ones, one file lands twice, and the job stops between."""
+    updates = read_table(spark, os.path.join(data_root, "sf0.001"), "size_updates")
+    cut = updates.approxQuantile("update_id", [0.3, 0.6], 0.0)
+    source = f"{tmp_path}/in/*"
+    waves = [[("new", f"update_id > {cut[1]}")],
+             [("middle", f"update_id > {cut[0]} AND update_id <= {cut[1]}"), ("again", f"update_id > {cut[1]}")],
+             [("old", f"update_id <= {cut[0]}")]]
+    jobs = {"lines": streams.late_lines_query, "atoms": streams.atoms_query, "sizes": streams.latest_sizes_query}
+    for wave in waves:
+        for name, where in wave:
+            _land(updates, f"{tmp_path}/in", name, where)
+        for job, start in jobs.items():
+            stream = streams.read_updates_stream(spark, source)
+            start(stream, f"{tmp_path}/{job}-progress", f"{tmp_path}/{job}").awaitTermination()
+    lines = spark.read.parquet(f"{tmp_path}/lines").agg(F.sum("lines")).first()[0]
+    assert lines == updates.select("update_id").distinct().count()
+    atoms = spark.read.parquet(f"{tmp_path}/atoms")
+    every = streams.update_atoms(updates.dropDuplicates(["update_id"]))
+    want = every.select(*streams.ATOM_COLUMNS)
+    assert atoms.exceptAll(want).count() == 0 and want.exceptAll(atoms).count() == 0
+    sizes = spark.read.parquet(f"{tmp_path}/sizes")
+    assert sizes.count() == every.select("kind", "make", "model", "year", "version", "body", "cab", "bed").distinct().count()
