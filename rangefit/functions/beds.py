@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rangefit.functions.text import _col, to_number, trim_space
+from rangefit.functions.text import _col, format_number, to_number, trim_space
 
 
 def _bed_piece_matches(bed: Column, piece: Column) -> Column:
@@ -41,13 +41,11 @@ def bed_matches(bed: Column | str, rule_bed: Column | str) -> Column:
     )
 
 
-def bed_envelope(beds: Column) -> Column:
-    """Envelope of an array of bed texts: 'lo-hi' (or 'lo') of all numbers and range ends, then labels.
+def bed_span(beds: Column) -> Column:
+    """low and high of all numbers and range ends in an array of bed texts, and the other labels.
 
-    Labels are the non-numeric pieces in first-seen order; whole numbers drop '.0'.
+    Labels are the non-numeric pieces in first-seen order.
     """
-    from rangefit.functions.text import format_number
-
     pieces = F.filter(
         F.flatten(F.transform(beds, lambda b: F.transform(F.split(b, "/"), lambda p: trim_space(p)))),
         lambda p: p != F.lit(""),
@@ -64,7 +62,15 @@ def bed_envelope(beds: Column) -> Column:
 
     numbers = F.flatten(F.filter(F.transform(pieces, numbers_of), lambda a: a.isNotNull()))
     labels = F.array_distinct(F.filter(pieces, lambda p: numbers_of(p).isNull()))
-    lo, hi = F.array_min(numbers), F.array_max(numbers)
+    return F.struct(
+        F.array_min(numbers).alias("low"), F.array_max(numbers).alias("high"), labels.alias("labels")
+    )
+
+
+def bed_envelope(beds: Column) -> Column:
+    """Envelope of an array of bed texts: 'lo-hi' (or 'lo'), then labels; whole numbers drop '.0'."""
+    found = bed_span(beds)
+    lo, hi, labels = found["low"], found["high"], found["labels"]
     span = F.when(
         lo.isNotNull(),
         F.when(lo == hi, format_number(lo)).otherwise(

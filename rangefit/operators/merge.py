@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rangefit.functions.beds import bed_envelope
+from rangefit.functions.beds import bed_envelope, bed_span
 from rangefit.functions.text import format_number, natural_sorted, to_number, trim_space
 from rangefit.functions.versions import has_base, version_tokens
 from rangefit.operators import greedy
@@ -232,7 +232,7 @@ def _family_job(pickup: bool, with_log: bool):
             greedy.Rule(r.car, r.model, r.body, r.version, r.cab, r.bed, r.size, int(r.year_start), int(r.year_end))
             for r in rules_pdf.itertuples(index=False)
         ]
-        atoms = greedy.Atoms(atoms_pdf, pickup)
+        atoms = greedy.Atoms(atoms_pdf, pickup, greedy.Lexicon.of(rules_pdf, atoms_pdf))
         final, log = greedy.compress_family(make, rules, atoms, positions, pickup, with_log)
         out = [
             {
@@ -330,8 +330,15 @@ def high_compress(
     # same hash partitioning on (make, family), so the cogroup adds no further shuffle. Both
     # sides descend from one scan; fresh aliases keep the cogroup's columns unambiguous.
     parts = family_partitions(rules.sparkSession)
-    multi = multi.select(*[F.col(c).alias(c) for c in multi.columns]).repartition(parts, "make", "family")
-    atoms_n = atoms_n.select(*[F.col(c).alias(c) for c in atoms_n.columns]).repartition(
+    span = bed_span(F.array("bed"))
+    parsed = [
+        version_tokens("version").alias("version_tokens"),
+        *[span[c].alias(f"bed_{c}") for c in ("low", "high", "labels")],
+    ]
+    multi = multi.select(*[F.col(c).alias(c) for c in multi.columns], *parsed).repartition(
+        parts, "make", "family"
+    )
+    atoms_n = atoms_n.select(*[F.col(c).alias(c) for c in atoms_n.columns], *parsed).repartition(
         parts, "make", "family"
     )
     merged = (

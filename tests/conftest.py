@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from rangefit.operators.greedy import BedSpan, Lexicon
+
 TABLES = [
     "size_rows",
     "size_updates",
@@ -45,6 +48,36 @@ def spark() -> SparkSession:
     session.stop()
 
 
+def plain_tokens(version: str) -> frozenset[str]:
+    """The tokens of a version text, read without Spark."""
+    text = re.sub(r"\b(incl|Incl|INCL|excl|Excl|EXCL|exp|Exp|EXP)\s*:", "", version)
+    found = re.findall(r"(?:\b[A-Za-z]\s*/\s*[A-Za-z]\b|[^/])+", text)
+    return frozenset(re.sub(r"\s*/\s*", "/", t.strip()) for t in found) - {""}
+
+
+def plain_bed(bed: str) -> BedSpan:
+    """The span of a bed text, read without Spark."""
+    parts = [p.strip() for p in bed.split("/") if p.strip()]
+    numeric = [p for p in parts if re.fullmatch(r"[0-9.]+(-[0-9.]+)?", p)]
+    numbers = [float(x) for p in numeric for x in p.split("-")]
+    labels = tuple(dict.fromkeys(p for p in parts if p not in numeric))
+    return BedSpan(min(numbers, default=None), max(numbers, default=None), labels)
+
+
+class _Read(dict):
+    def __init__(self, read):
+        super().__init__()
+        self.read = read
+
+    def __missing__(self, text):
+        return self.setdefault(text, self.read(text))
+
+
+def plain_lexicon() -> Lexicon:
+    """A lexicon that reads any text when asked for it."""
+    return Lexicon(_Read(plain_tokens), _Read(plain_bed))
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -7,14 +7,14 @@ from collections import Counter
 
 import pytest
 
-from conftest import assert_same, duck
+from conftest import assert_same, duck, plain_tokens
 from rangefit.operators import greedy
 from rangefit.plans import audit, audit_sql, sheet
 
 
 def _version_ok(rule_version: str, atom_version: str) -> bool:
-    atom_tokens = set(greedy.version_tokens(atom_version))
-    rule_tokens = set(greedy.version_tokens(rule_version))
+    atom_tokens = plain_tokens(atom_version)
+    rule_tokens = plain_tokens(rule_version)
     if rule_version == "":
         return atom_version == ""
     if rule_version.lower().startswith("incl:"):
