@@ -79,3 +79,13 @@ def door_key(tokens: Column) -> Column:
         return F.when(F.exists(tokens, lambda t: F.lower(t).rlike(written)), F.lit(count))
 
     return F.concat_ws("/", named("2"), named("4"))
+
+
+def door_column_key(doors: Column) -> Column:
+    """'2', '4', '2/4' or '' from a cleaned door cell: '2', '4-door', '2 DR', '4门', '2/4'."""
+
+    def named(count: str) -> Column:
+        found = F.lower(doors).rlike(rf"(?U)(?<!\w){count}(doors?|dr|门)?(?!\w)")
+        return F.when(found, F.lit(count))
+
+    return F.concat_ws("/", named("2"), named("4"))

@@ -157,13 +157,3 @@ def with_verdicts(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
         rule_ids.alias("rule_ids"),
         F.coalesce(F.col("sizes"), F.array().cast("array<string>")).alias("sizes"),
     )
-
-
-def audit_lines(lines: DataFrame, conformed_rules: DataFrame, pickup: bool) -> DataFrame:
-    """One verdict row per atom line: hits, verdict, hit rule_ids ascending, distinct hit sizes.
-
-    Matching runs once per distinct atom; lines repeating an atom share its result through an
-    equi-join on the atom columns, and lines without any hit come back through the left join.
-    """
-    verdicts = atom_verdicts(lines, conformed_rules, pickup)
-    return with_verdicts(lines, verdicts).select("line_no", "hits", "verdict", "rule_ids", "sizes")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangefit.functions.text import clean
 from rangefit.operators import match
 from rangefit.operators.conform import conform_rule_sheet as conform_rules
 from rangefit.operators.runs import lossless_non_pickup_rules, rule_year_cuts, split_runs_at_bounds
@@ -55,6 +56,34 @@ def match_pickup_atoms_audit(spark: SparkSession, root: str) -> DataFrame:
     return _match_pickup(spark, root, strict=False)
 
 
+def scorecard_of(rules: DataFrame, captured: DataFrame) -> DataFrame:
+    """Per rule(rule_id, sheet, size): how its captured facts(rule_id, size) are sized."""
+    by_size = captured.groupBy("rule_id", F.col("size").alias("found")).agg(F.count(F.lit(1)).alias("n"))
+    own = rules.join(by_size, "rule_id", "left").groupBy("rule_id", "sheet", "size").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("atoms"),
+        F.coalesce(F.sum(F.when(F.col("found") == F.col("size"), F.col("n"))), F.lit(0)).alias("same_size"),
+        F.min(F.when(F.col("n").isNotNull(), F.struct((-F.col("n")).alias("n"), "found"))).alias("main"),
+    )
+    status = (
+        F.when(F.col("atoms") == 0, "unused")
+        .when(F.col("atoms") == F.col("same_size"), "right")
+        .when(F.col("same_size") == 0, "wrong")
+        .otherwise("mixed")
+    )
+    return own.select(
+        "rule_id", "sheet", "atoms", "same_size", status.alias("status"), F.col("main.found").alias("main_size")
+    )
+
+
+def rule_sheet_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule of the rule table: facts captured, facts sized rightly, and their commonest size."""
+    non_pickup = match_non_pickup_atoms(spark, root).select("rule_id", *NON_PICKUP_ATOM).distinct()
+    pickup = match_pickup_atoms_audit(spark, root).select("rule_id", *PICKUP_ATOM[1:]).distinct()
+    captured = non_pickup.select("rule_id", "size").unionByName(pickup.select("rule_id", "size"))
+    rules = read_table(spark, root, "rule_sheets").select("rule_id", "sheet", clean("backsize").alias("size"))
+    return scorecard_of(rules, captured)
+
+
 def atoms_in_rule_scope(spark: SparkSession, root: str) -> DataFrame:
     """Non-pickup atoms captured by at least one rule, with how many rules and same-size rules."""
     atoms = expand.non_pickup_atoms(sized_rows(spark, root))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangefit.functions.text import clean
+from rangefit.functions.versions import door_column_key, door_key, version_tokens
 from rangefit.operators import conform, expand, families, runs
 from rangefit.sources.tables import read_table
 from rangefit.vocab import PICKUP
@@ -68,6 +70,14 @@ def door_keys(spark: SparkSession, root: str) -> DataFrame:
     return expand.door_keys(sized_rows(spark, root))
 
 
+def resolve_door_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Door key per measured vehicle: from its door column, else from its version text."""
+    rows = read_table(spark, root, "measured_rows")
+    column = door_column_key(clean("doors"))
+    written = door_key(version_tokens(clean("version")))
+    return rows.select("measure_id", F.when(column != F.lit(""), column).otherwise(written).alias("door_key"))
+
+
 def non_pickup_atoms(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-pickup facts with their least start year."""
     return expand.non_pickup_atoms(sized_rows(spark, root))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from rangefit.functions.versions import door_key, version_tokens
+from rangefit.functions.versions import door_column_key, door_key, version_tokens
 from rangefit.operators.report import with_line_numbers
-from rangefit.plans import labelled, updates
+from rangefit.plans import adapter, audit, labelled, updates
 from rangefit.sources import read_sheet_tsv
 from rangefit.vocab import NO_SIZE, PICKUP
 
@@ -75,3 +75,28 @@ def test_line_numbers_have_no_gaps_and_need_no_second_shuffle(spark):
     assert "hashpartitioning(_part" not in got.drop("k")._jdf.queryExecution().toString().split("BroadcastExchange")[0]
     rows = sorted((r.line_no, r.k) for r in got.collect())
     assert [n for n, _ in rows] == list(range(2, 5002)) and [k for _, k in rows] == sorted(k for _, k in rows)
+
+
+def test_door_columns(spark):
+    cases = {"2": "2", "4": "4", "4-door": "4", "2 DR": "2", "4门": "4", "2/4": "2/4", "4 doors, 2 doors": "2/4",
+             "24": "", "5": "", "n/a": "", "4dr": "4"}
+    df = spark.createDataFrame([(k,) for k in cases], "d string")
+    assert {r.d: r.k for r in df.select("d", door_column_key(df["d"]).alias("k")).collect()} == cases
+
+
+def test_scorecard_counts_facts_by_size(spark):
+    rules = spark.createDataFrame([(1, "a", "S"), (2, "a", "M"), (3, "b", "S"), (4, "b", "")], "rule_id long, sheet string, size string")
+    facts = [(1, "S"), (1, "S"), (2, "T"), (2, "L"), (3, "S"), (3, "L"), (3, "L")]
+    got = audit.scorecard_of(rules, spark.createDataFrame(facts, "rule_id long, size string")).collect()
+    assert sorted(tuple(r)[:1] + tuple(r)[2:5] + (r.main_size or "-",) for r in got) == [
+        (1, 2, 2, "right", "S"), (2, 2, 0, "wrong", "L"), (3, 3, 1, "mixed", "L"), (4, 0, 0, "unused", "-")]
+
+
+def test_every_adapter_row_is_some_fitments_size(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    got = adapter.fitment_sizes(spark, root).cache()
+    sizes = got.agg(F.sum(F.size("sizes"))).first()[0]
+    rows = adapter.build_adapter(spark, root).select("year", F.lower("make"), F.lower("model"), "size").distinct().count()
+    facts = adapter.catalog_facts(spark, root).where("source = 'fitment'").count()
+    assert sizes == rows and got.count() == facts
+    assert {r.status for r in got.select("status").distinct().collect()} <= {"none", "one", "several"}
