@@ -81,7 +81,7 @@ def node_features(page: Page, weights: dict[str, float]) -> np.ndarray:
         (np.cumsum(chars) - chars) / max(chars.sum(), 1),
         text / max(chars.sum(), 1),
         1 - blocks,
-    ])
+    ])
 
 
 def keep_nodes(parent: list[int], odds: np.ndarray) -> np.ndarray:

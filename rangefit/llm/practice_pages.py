@@ -13,7 +13,7 @@ ARTICLE = [
     ("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article-body"),
     ("div", "entry-content"), ("div", "post-content"), ("section", "story"), ("div", "main-text"),
     ("div", ""), ("section", ""),
-]
+]
 
 #: The surroundings by kind: elements and names, then how the kind is filled.
 AROUND = {

@@ -44,7 +44,7 @@ for _c in range(0x80):
     _SYMBOLS[_c] = (
         1 if _ch.isdigit() else 2 if _ch.islower() else 3 if _ch.isupper()
         else 4 if _ch.isspace() else 7 + _MARKS.index(_ch) if _ch in _MARKS else 6
-    )
+    )
 #: 0 pads a window; 1 to 6 are digits, letters, spaces, non-ASCII and other characters.
 SYMBOLS = 7 + len(_MARKS)
 
@@ -90,7 +90,7 @@ def _harmless(pick: random.Random) -> str:
     """Made-up dates, amounts and versions: digits that are nobody's data."""
     a, b, c = pick.randint(1, 12), pick.randint(10, 28), pick.randint(1950, 2030)
     return pick.choice([f"{c}", f"{c}-{a:02}-{b}", f"{b}.{a}.{c}", f"{a}:{b}", f"{b},{c}", f"{a}.{b}", f"{a}.{b}.{a}",
-                        f"{b} %", f"{a}-{b}", f"{b}{c}", f"{c}/{a}", f"{a}.0"])
+                        f"{b} %", f"{a}-{b}", f"{b}{c}", f"{c}/{a}", f"{a}.0"])
 
 
 def practice_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.ndarray]:

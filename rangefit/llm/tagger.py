@@ -127,7 +127,7 @@ class Tagger:
                 d_z = np.concatenate(
                     [d_c * g * i * (1 - i), d_c * before * f * (1 - f),
                      d_h * tanh_c * o * (1 - o), d_c * i * (1 - g**2)], axis=1
-                )
+                )
                 grad[f"{side}_in"] += (symbols[t] == sorts).astype(np.float32) @ d_z
                 grad[f"{side}_rec"] += h_before.T @ d_z
                 d_h = d_z @ w[f"{side}_rec"].T

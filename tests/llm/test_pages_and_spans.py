@@ -103,7 +103,7 @@ def test_tagger_adds_held_out_data_that_patterns_miss(spark):
         data = pick.choice([
             f"+1 ({number(3)}) 555-{number(4)}", number(16), f'token = "{number(20)}ab"',
             f"mail{number(2)}@host.example.com", f"version {number(1)}.{number(1)}",
-        ])
+        ])
         return f"{' '.join(pick.choices(SENTENCES[0].split(), k=9))} {data} {SENTENCES[1][12:]}"
 
     tagger = privacy.train_tagger([re.sub("Sentence [0-9]+", "", text()) for _ in range(250)])
@@ -129,13 +129,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (4, page, at(3), "revisit", {"ETag": '"0"'}), (5, page, at(3), "revisit", None),
         (6, "http://b.example", at(3), "revisit", tag), (7, None, at(3), "revisit", tag),
         (8, page, None, "revisit", tag), (9, page, at(4), "request", tag), (3, page, at(2), "revisit", tag),
-    ]
+    ]
     records = spark.createDataFrame(rows, "record_id long, url string, fetched_at timestamp, kind string, headers map<string,string>")
     for parts in (1, 5):
         found = revisits.resolve_revisits(records, parts).collect()
         got = sorted((r.record_id, r.outcome, r.refers_to or 0) for r in found)
         assert got == [(3, "resolved", 2), (3, "resolved", 2), (4, "changed", 0), (5, "unproven", 0),
-                       (6, "orphan", 0), (7, "orphan", 0), (8, "orphan", 0)]
+                       (6, "orphan", 0), (7, "orphan", 0), (8, "orphan", 0)]
         merged = next(r.headers for r in found if r.record_id == 3 and r.headers["age"] == "5")
         assert merged == {"etag": '"1"', "content-length": "9", "age": "5"}
     assert revisits.resolve_revisits(records.limit(0)).count() == 0

@@ -42,7 +42,7 @@ def odd(spark):
         (6, words(6, 90) + "\n" + shared), (7, shared + " \n" + words(7, 80)),
         (8, "\t" + shared.upper() + "\nshort\nshort"), (8, "\t" + shared.upper() + "\nshort\nshort"),
         (9, words(9, 30_000)), (None, words(10, 50)), (None, shared), (11, "?!"), (12, "a" * 5000),
-    ]
+    ]
     return table(spark, rows), rows
 
 
@@ -211,7 +211,7 @@ def test_benchmark_items_are_found_whole_and_only_then(spark):
     items = [(k, words(500 + k, 20) + ". " + words(700 + k, 12) + ".") for k in range(30)]
     question_only = items[3][1].split(". ")[0]
     rows = [(1, words(1, 300) + " " + items[0][1] + " " + words(2, 90)), (2, words(3, 400)), (3, None),
-            (4, question_only), (5, items[7][1].upper()), (5, items[7][1].upper()), (6, "")]
+            (4, question_only), (5, items[7][1].upper()), (5, items[7][1].upper()), (6, "")]
     docs = table(spark, rows)
     bench = spark.createDataFrame([*items, (98, ""), (None, "x y z")], "item_id long, text string")
     found = decontaminate.find_leaks(docs, bench).collect()
