@@ -22,7 +22,7 @@ def test_version_text(spark):
     cases = {
         "K / T": ["K/T"], "K/T/V": ["K/T", "V"], "Incl: GT/RS/GT": ["GT", "RS"], "Sport K/T/ X": ["Sport K/T", "X"],
         "EXCL :A/BC": ["A", "BC"], "": [], " / ": [], "a/b c/d": ["a/b c/d"], "Fincl: x": ["Fincl: x"],
-    }
+    }
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: r.t for r in df.select("v", version_tokens("v").alias("t")).collect()}
     assert got == cases
@@ -79,7 +79,7 @@ def test_line_numbers_have_no_gaps_and_need_no_second_shuffle(spark):
 
 def test_door_columns(spark):
     cases = {"2": "2", "4": "4", "4-door": "4", "2 DR": "2", "4门": "4", "2/4": "2/4", "4 doors, 2 doors": "2/4",
-             "24": "", "5": "", "n/a": "", "4dr": "4"}
+             "24": "", "5": "", "n/a": "", "4dr": "4"}
     df = spark.createDataFrame([(k,) for k in cases], "d string")
     assert {r.d: r.k for r in df.select("d", door_column_key(df["d"]).alias("k")).collect()} == cases
 
@@ -89,7 +89,7 @@ def test_scorecard_counts_facts_by_size(spark):
     facts = [(1, "S"), (1, "S"), (2, "T"), (2, "L"), (3, "S"), (3, "L"), (3, "L")]
     got = audit.scorecard_of(rules, spark.createDataFrame(facts, "rule_id long, size string")).collect()
     assert sorted(tuple(r)[:1] + tuple(r)[2:5] + (r.main_size or "-",) for r in got) == [
-        (1, 2, 2, "right", "S"), (2, 2, 0, "wrong", "L"), (3, 3, 1, "mixed", "L"), (4, 0, 0, "unused", "-")]
+        (1, 2, 2, "right", "S"), (2, 2, 0, "wrong", "L"), (3, 3, 1, "mixed", "L"), (4, 0, 0, "unused", "-")]
 
 
 def test_every_adapter_row_is_some_fitments_size(spark, data_root):

@@ -57,7 +57,7 @@ def test_lines_that_land_last_count_however_old_they_are(spark, data_root, tmp_p
     source = f"{tmp_path}/in/*"
     waves = [[("new", f"update_id > {cut[1]}")],
              [("middle", f"update_id > {cut[0]} AND update_id <= {cut[1]}"), ("again", f"update_id > {cut[1]}")],
-             [("old", f"update_id <= {cut[0]}")]]
+             [("old", f"update_id <= {cut[0]}")]]
     jobs = {"lines": streams.late_lines_query, "atoms": streams.atoms_query, "sizes": streams.latest_sizes_query}
     for wave in waves:
         for name, where in wave:
