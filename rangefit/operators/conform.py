@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rangefit.functions.text import clean, split_distinct
 from rangefit.functions.years import year_bound, year_list
 from rangefit.vocab import (
+    NO_SIZE,
     NON_PICKUP,
     PICKUP,
     SHEET_ALIASES,
@@ -23,13 +24,15 @@ def conform_columns(
     aliases: dict[str, list[str]] | None = None,
     derived: dict[str, tuple[list[str], str]] | None = None,
     text_columns: list[str] | None = None,
+    constants: dict[str, str] | None = None,
 ) -> DataFrame:
     """Map a sheet onto standard column names.
 
     Headers in the delivered layout are renamed. For each standard column only the first
     alias present counts: it supplies a missing column or fills blank cells. An absent column
     is derived by joining the non-blank cells of its sources when they all exist, else it is ''.
-    Existing columns are otherwise never changed.
+    Existing columns are otherwise never changed. ``constants`` give a column that the sheet
+    doesn't have the same text in every row.
     """
     headers = SHEET_HEADERS if headers is None else headers
     aliases = SHEET_ALIASES if aliases is None else aliases
@@ -39,6 +42,8 @@ def conform_columns(
     renames = {c: headers[c] for c in df.columns if c in headers and headers[c] not in df.columns}
     if renames:
         df = df.withColumnsRenamed(renames)
+    fixed = {c: F.lit(text) for c, text in (constants or {}).items() if c not in df.columns}
+    df = df.withColumns(fixed) if fixed else df
     present = set(df.columns)
     adds: dict[str, Column] = {}
     for name, names in aliases.items():
@@ -89,9 +94,13 @@ def route_kind(df: DataFrame) -> DataFrame:
     return df.withColumn("kind", F.when(pickup, F.lit(PICKUP)).otherwise(F.lit(NON_PICKUP)))
 
 
-def cleaned_rows(rows: DataFrame) -> DataFrame:
-    """All sheet rows, conformed and cleaned, with their size and kind (sized or not)."""
-    rows = conform_columns(rows)
+def cleaned_rows(rows: DataFrame, drop_no_size: bool = False, **profile) -> DataFrame:
+    """All sheet rows, conformed and cleaned, with their size and kind (sized or not).
+
+    ``profile`` goes to ``conform_columns``. With ``drop_no_size``, rows of vehicles that no size
+    fits are left out before the rows are routed.
+    """
+    rows = conform_columns(rows, **profile)
     final_size = clean("final_size")
     size = F.when(final_size != F.lit(""), final_size).otherwise(clean("matched_size"))
     df = rows.select(
@@ -108,7 +117,7 @@ def cleaned_rows(rows: DataFrame) -> DataFrame:
         clean("start_year").alias("start_year"),
         clean("category").alias("category"),
     )
-    return route_kind(df)
+    return route_kind(df.filter(F.col("size") != F.lit(NO_SIZE)) if drop_no_size else df)
 
 
 INGEST_COLUMNS = [
@@ -127,9 +136,12 @@ INGEST_COLUMNS = [
 ]
 
 
-def ingest_size_sheet(rows: DataFrame) -> DataFrame:
-    """Sized sheet rows, cleaned and routed. Nothing is split or parsed; repeats stay."""
-    return cleaned_rows(rows).filter(F.col("size") != F.lit("")).select(*INGEST_COLUMNS)
+def ingest_size_sheet(rows: DataFrame, drop_no_size: bool = False, **profile) -> DataFrame:
+    """Sized sheet rows, cleaned and routed. Nothing is split or parsed; repeats stay.
+
+    ``profile`` maps foreign columns: see ``conform_columns``.
+    """
+    return cleaned_rows(rows, drop_no_size, **profile).filter(F.col("size") != F.lit("")).select(*INGEST_COLUMNS)
 
 
 def row_start_year(start_year: Column, years: Column) -> Column:
@@ -161,8 +173,6 @@ def rows_without_years(sized: DataFrame) -> DataFrame:
 
 def unsized_rows_by_make(rows: DataFrame) -> DataFrame:
     """Per cleaned make: sheet rows, rows without a size and rows sized as no size fits."""
-    from rangefit.vocab import NO_SIZE
-
     rows = conform_columns(rows)
     final_size = clean("final_size")
     size = F.when(final_size != F.lit(""), final_size).otherwise(clean("matched_size"))
@@ -177,21 +187,6 @@ def unsized_rows_by_make(rows: DataFrame) -> DataFrame:
     )
 
 
-UPDATE_COLUMNS = [
-    "update_id",
-    "make",
-    "model",
-    "years",
-    "body",
-    "version",
-    "size",
-    "category",
-    "cab",
-    "bed",
-    "car",
-]
-
-
 def resolve_update_aliases(updates: DataFrame) -> DataFrame:
     """Add-batch lines in standard fields, one row per distinct update_id.
 

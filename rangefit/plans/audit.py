@@ -15,7 +15,10 @@ from rangefit.operators import match
 from rangefit.operators.conform import conform_rule_sheet as conform_rules
 from rangefit.operators.runs import lossless_non_pickup_rules, rule_year_cuts, split_runs_at_bounds
 from rangefit.operators import expand
-from rangefit.plans.sheet import atoms_with_kind, sized_rows
+from rangefit.operators.report import with_line_numbers
+from rangefit.plans.sheet import atom_order, atoms_with_kind, delivered_atoms, sized_rows
+from rangefit.session import written
+from rangefit.sources.releases import default_folder, new_release
 from rangefit.sources.sinks import write_tsv
 from rangefit.sources.tables import read_table
 from rangefit.vocab import NON_PICKUP, PICKUP
@@ -107,28 +110,34 @@ def judged_lines(spark: SparkSession, root: str) -> DataFrame:
     verdicts = match.atom_verdicts(distinct.filter(~_is_pickup_line()), rules, pickup=False).unionByName(
         match.atom_verdicts(distinct.filter(_is_pickup_line()), rules, pickup=True)
     )
-    judged = match.with_verdicts(atoms, verdicts)
-    from rangefit.operators.report import with_line_numbers
+    return with_line_numbers(match.with_verdicts(atoms, verdicts), atom_order())
 
-    order = [
-        F.when(F.col("kind") == F.lit(PICKUP), F.lit(0)).otherwise(F.lit(1)),
-        "make", "model", "year", "size", "body", "cab", "bed", "version",
-    ]
-    return with_line_numbers(judged, order)
+
+def write_audit(audit: DataFrame, path: str) -> None:
+    """Write the check dataset as headered TSV in line order."""
+    write_tsv(audit, path, order_by=["line_no"])
+
+
+def _audit_of_class(spark: SparkSession, root: str, pickup: bool) -> DataFrame:
+    """Number all lines, then judge and deliver those of one class."""
+    lines = delivered_atoms(atoms_with_kind(spark, root))
+    lines = lines.filter(_is_pickup_line() if pickup else ~_is_pickup_line())
+    verdicts = match.atom_verdicts(lines, conformed_rules(spark, root), pickup)
+    checked = written(match.with_verdicts(lines, verdicts), "checked-lines")
+    job = "pickup-check" if pickup else "non-pickup-check"
+    with new_release(spark, default_folder(spark, root, job)) as folder:
+        write_audit(checked, f"{folder}/check")
+    return checked.select("line_no", "hits", "verdict", "rule_ids", "sizes")
 
 
 def audit_non_pickup_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict per atom line with blank cab and bed under the non-pickup matcher."""
-    return judged_lines(spark, root).filter(~_is_pickup_line()).select(
-        "line_no", "hits", "verdict", "rule_ids", "sizes"
-    )
+    """Verdict per atom line with blank cab and bed under the non-pickup matcher, written as TSV too."""
+    return _audit_of_class(spark, root, pickup=False)
 
 
 def audit_pickup_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict per atom line with a cab or bed under the audit's pickup matcher."""
-    return judged_lines(spark, root).filter(_is_pickup_line()).select(
-        "line_no", "hits", "verdict", "rule_ids", "sizes"
-    )
+    """Verdict per atom line with a cab or bed under the audit's pickup matcher, written as TSV too."""
+    return _audit_of_class(spark, root, pickup=True)
 
 
 def audit_verdict_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -183,12 +192,10 @@ def split_runs_at_rule_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_rule_sheets(spark: SparkSession, root: str) -> DataFrame:
-    """Whole audit: one verdict row per atom line of both kinds, with the atom's columns."""
-    return judged_lines(spark, root).select(
+    """Whole audit: one verdict row per atom line with the atom's columns, written as TSV too."""
+    checked = judged_lines(spark, root).select(
         "line_no", "hits", "verdict", "rule_ids", "sizes", "kind", *match.AUDIT_ATOM_KEY
     )
-
-
-def write_audit(audit: DataFrame, path: str) -> None:
-    """Write the check dataset as headered TSV in line order."""
-    write_tsv(audit, path, order_by=["line_no"])
+    with new_release(spark, default_folder(spark, root, "check")) as folder:
+        write_tsv(checked, f"{folder}/check")
+    return checked

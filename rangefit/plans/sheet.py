@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from rangefit.functions.text import clean
 from rangefit.functions.versions import door_column_key, door_key, version_tokens
 from rangefit.operators import conform, expand, families, runs
+from rangefit.operators.report import with_line_numbers
+from rangefit.sources.releases import default_folder, new_release
+from rangefit.sources.sinks import write_tsv
 from rangefit.sources.tables import read_table
 from rangefit.vocab import PICKUP
 
@@ -102,36 +105,28 @@ def atoms_with_kind(spark: SparkSession, root: str) -> DataFrame:
     return expand.atoms_of_both_kinds(sized_rows(spark, root))
 
 
-def atom_delivery_order(spark: SparkSession, root: str) -> DataFrame:
-    """Atoms of both kinds in delivery order with the line numbers audits point to.
-
-    Delivery order is a total sort; line numbers come from a range-partitioned sort plus
-    per-partition offsets (zipWithIndex-style), not from a single-partition window.
-    """
-    from rangefit.operators.report import with_line_numbers
-
-    atoms = atoms_with_kind(spark, root)
-    order = [
+def atom_order() -> list:
+    """Delivery order of atoms: pickups first, then make, model, year, size, body, cab, bed, version."""
+    return [
         F.when(F.col("kind") == F.lit(PICKUP), F.lit(0)).otherwise(F.lit(1)),
-        "make",
-        "model",
-        "year",
-        "size",
-        "body",
-        "cab",
-        "bed",
-        "version",
+        "make", "model", "year", "size", "body", "cab", "bed", "version",
     ]
-    return with_line_numbers(atoms, order).select(
+
+
+def delivered_atoms(atoms: DataFrame) -> DataFrame:
+    """Atoms of both kinds in delivery order with the line numbers that audits point to."""
+    return with_line_numbers(atoms, atom_order()).select(
         "line_no", "kind", "make", "model", "year", "version", "body", "cab", "bed", "size"
     )
 
 
-def render_non_pickup_lossless(spark: SparkSession, root: str) -> DataFrame:
-    """Lossless non-pickup rules in delivery layout and order, with line numbers."""
-    from rangefit.operators.report import with_line_numbers
+def atom_delivery_order(spark: SparkSession, root: str) -> DataFrame:
+    """Atoms of both kinds in delivery order with their line numbers."""
+    return delivered_atoms(atoms_with_kind(spark, root))
+
 
-    rules = lossless_non_pickup_rules(spark, root)
+def delivered_non_pickup(rules: DataFrame) -> DataFrame:
+    """Non-pickup rules in delivery layout and order: car is make and model, const the body."""
     numbered = with_line_numbers(
         rules, ["make", "model", "year_start", "size", "body", "version", "year_end"]
     )
@@ -147,11 +142,16 @@ def render_non_pickup_lossless(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def render_pickup_lossless(spark: SparkSession, root: str) -> DataFrame:
-    """Lossless pickup rules in delivery layout and order, with line numbers."""
-    from rangefit.operators.report import with_line_numbers
+def render_non_pickup_lossless(spark: SparkSession, root: str) -> DataFrame:
+    """Lossless non-pickup rules as delivered, written as headered TSV too."""
+    table = delivered_non_pickup(lossless_non_pickup_rules(spark, root))
+    with new_release(spark, default_folder(spark, root, "non-pickup-lossless")) as folder:
+        write_tsv(table, f"{folder}/rules")
+    return table
 
-    rules = lossless_pickup_rules(spark, root)
+
+def delivered_pickup(rules: DataFrame) -> DataFrame:
+    """Pickup rules in delivery layout and order; an unmerged rule keeps the sheet's car text."""
     numbered = with_line_numbers(
         rules, ["car", "make", "model", "year_start", "year_end", "version", "cab", "bed", "size"]
     )
@@ -168,6 +168,14 @@ def render_pickup_lossless(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def render_pickup_lossless(spark: SparkSession, root: str) -> DataFrame:
+    """Lossless pickup rules as delivered, written as headered TSV too."""
+    table = delivered_pickup(lossless_pickup_rules(spark, root))
+    with new_release(spark, default_folder(spark, root, "pickup-lossless")) as folder:
+        write_tsv(table, f"{folder}/rules")
+    return table
+
+
 def year_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per (kind, make, model): distinct years, runs and contiguous or has_gaps."""
     return runs.year_coverage(atoms_with_kind(spark, root), ["kind", "make", "model"])

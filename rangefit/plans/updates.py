@@ -9,13 +9,16 @@ one task.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefit.operators import conform, expand, families, runs
 from rangefit.operators.conform import resolve_update_aliases as resolve
 from rangefit.plans.sheet import family_dimension, sized_rows
-from rangefit.session import cut_lineage
+from rangefit.session import cut_lineage, new_table_path, written
+from rangefit.sources.releases import default_folder, new_release
 from rangefit.sources.tables import read_table
 from rangefit.vocab import PICKUP
 
@@ -60,8 +63,10 @@ def merged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_size_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Current sized rows: per vehicle the latest edit wins over the sheet."""
-    return merged_rows(spark, root).select(*MERGED_COLUMNS)
+    """Current sized rows: per vehicle the latest edit wins over the sheet. Delivered as a table."""
+    with new_release(spark, default_folder(spark, root, "merged-sheet")) as folder:
+        merged_rows(spark, root).select(*MERGED_COLUMNS).write.parquet(f"{folder}/rows")
+    return spark.read.parquet(f"{folder}/rows")
 
 
 def as_sized(merged: DataFrame) -> DataFrame:
@@ -111,67 +116,65 @@ def lossless_both(sized: DataFrame) -> DataFrame:
     return runs.lossless_both_kinds(expand.atom_rows_both(sized)).select(*RULE_COLUMNS)
 
 
-def refresh_rules(
-    previous: DataFrame, merged_sized: DataFrame, changed: DataFrame, dim: DataFrame
-) -> DataFrame:
-    """Rules after add-batches: untouched families keep their previous rules, touched ones are rebuilt.
+RULE_FAMILY = ["kind", "make", "family"]
 
-    A family is touched when an added or removed atom belongs to it. Only the merged rows of
-    touched families are expanded and compressed again.
-    """
-    touched = (
-        families.with_family(changed.select("kind", "make", "model"), dim)
-        .select("kind", "make", "family")
-        .distinct()
+
+def touched_families(changed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Families that an added or removed atom belongs to."""
+    return families.with_family(changed.select("kind", "make", "model"), dim).select(*RULE_FAMILY).distinct()
+
+
+def rebuilt_rules(merged_sized: DataFrame, touched: DataFrame, dim: DataFrame) -> DataFrame:
+    """Rules of the touched families with their family; only their merged rows are expanded again."""
+    models = F.when(F.col("kind") == F.lit(PICKUP), F.array("model_cell")).otherwise(
+        expand.model_tokens(F.col("model_cell"))
     )
-    keep = families.with_family(previous, dim).join(touched, ["kind", "make", "family"], "left_anti")
-    rows = families.with_family(
-        merged_sized.withColumn("model_cell", F.col("model")).withColumn(
-            "model",
-            F.explode(
-                F.when(F.col("kind") == F.lit(PICKUP), F.array("model_cell")).otherwise(
-                    expand.model_tokens(F.col("model_cell"))
-                )
-            ),
-        ),
-        dim,
-    ).join(touched, ["kind", "make", "family"], "left_semi")
-    rebuilt_rows = rows.select(
+    by_model = merged_sized.withColumnRenamed("model", "model_cell").withColumn("model", F.explode(models))
+    rows = families.with_family(by_model, dim).join(touched, RULE_FAMILY, "left_semi")
+    sized = rows.select(
         "row_id", "kind", "make", F.col("model_cell").alias("model"), "years", "body", "version",
         "cab", "bed", "car", "size", "start_year",
     ).distinct()
-    rebuilt = families.with_family(lossless_both(rebuilt_rows), dim).join(
-        touched, ["kind", "make", "family"], "left_semi"
-    )
-    return keep.select(*RULE_COLUMNS).unionByName(rebuilt.select(*RULE_COLUMNS))
+    rules = families.with_family(lossless_both(sized), dim)
+    return rules.join(touched, RULE_FAMILY, "left_semi").select("family", *RULE_COLUMNS)
+
+
+def upsert_rules(rules: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the touched families' rules in the rule table at ``path``; others stay as they are.
+
+    The table only grows: each upsert adds its families' rules under its time, and
+    ``current_rules`` reads each family's latest. A family left without rules gets a row without a
+    size. Repeating an upsert, also after a stop, changes nothing for readers.
+    """
+    empty = touched.join(rules, RULE_FAMILY, "left_anti")
+    both = rules.unionByName(empty, allowMissingColumns=True)
+    both.withColumn("upserted", F.lit(time.time_ns())).write.mode("append").parquet(path)
+
+
+def current_rules(spark: SparkSession, path: str) -> DataFrame:
+    """The rule table at ``path``: per family, the rules of its latest upsert."""
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy(*RULE_FAMILY).agg(F.max("upserted").alias("upserted"))
+    now = rows.join(latest, [*RULE_FAMILY, "upserted"], "left_semi")
+    return now.where(F.col("size").isNotNull()).select(*RULE_COLUMNS)
 
 
 def refresh_lossless_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Lossless rules of both kinds for the sheet after its add-batches, rebuilt per touched family.
+    """Lossless rules of both kinds after the add-batches: a rule table whose touched families are redone.
 
-    The sized sheet and the merged rows feed several branches, so both are cut from their
-    lineage once (checkpointed to the shared checkpoint folder, or persisted without one).
+    The sized sheet and the merged rows feed several branches, so both are cut from their lineage.
     """
+    dim = family_dimension(spark, root)
     sized = cut_lineage(sized_rows(spark, root))
     merged = cut_lineage(
         as_sized(merge_updates(sized, routed_updates(read_table(spark, root, "size_updates"))))
     )
-    previous = lossless_both(sized)
-    return refresh_rules(previous, merged, changed_atoms(sized, merged, by_car=True), family_dimension(spark, root))
-
-
-def upsert_rule_table(rules_by_family: DataFrame, path: str) -> None:
-    """Overwrite only the (kind, make, family) partitions present in the input; others stay.
-
-    Rerunning with the same input rewrites the same partitions with the same rows.
-    """
-    spark = rules_by_family.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rules_by_family.write.mode("overwrite").partitionBy("kind", "make", "family").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    table = new_table_path(spark, "rule-table")
+    before = families.with_family(lossless_both(sized), dim).select("family", *RULE_COLUMNS)
+    upsert_rules(before, before.select(*RULE_FAMILY).distinct(), table)
+    touched = written(touched_families(changed_atoms(sized, merged, by_car=True), dim), "touched-families")
+    upsert_rules(rebuilt_rules(merged, touched, dim), touched, table)
+    return current_rules(spark, table)
 
 
 def atom_size_history(spark: SparkSession, root: str) -> DataFrame:

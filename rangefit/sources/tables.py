@@ -19,8 +19,9 @@ def read_sheet_tsv(
     """A headered tab-separated sheet with every column as text.
 
     'NA' and similar stay text; empty cells are ''. Headers are cleaned (BOM, padding) so the
-    conform step can map them. Rows get a ``row_id`` in file order unless the sheet has one. ``encoding`` may be 'utf-8', 'utf-8-sig' or 'gbk'. Quoted cells
-    spanning lines need ``multi_line=True``, which reads each file in one task.
+    conform step can map them. Rows get a ``row_id`` in
+    file order unless the sheet has one. ``encoding`` may be 'utf-8', 'utf-8-sig' or 'gbk'. Quoted
+    cells spanning lines need ``multi_line=True``, which reads each file in one task.
     """
     enc = encoding.lower()
     if enc in ("utf-8-sig", "utf8-sig", "utf8"):

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from rangefit.operators import match
+from rangefit.operators.conform import conform_rule_sheet
 from rangefit.streaming import updates as streams
 from rangefit.sources.tables import read_table
 
@@ -65,11 +68,27 @@ def test_lines_that_land_last_count_however_old_they_are(spark, data_root, tmp_p
         for job, start in jobs.items():
             stream = streams.read_updates_stream(spark, source)
             start(stream, f"{tmp_path}/{job}-progress", f"{tmp_path}/{job}").awaitTermination()
-    lines = spark.read.parquet(f"{tmp_path}/lines").agg(F.sum("lines")).first()[0]
+    lines = streams.late_lines(spark.read.parquet(f"{tmp_path}/lines")).agg(F.sum("lines")).first()[0]
     assert lines == updates.select("update_id").distinct().count()
     atoms = spark.read.parquet(f"{tmp_path}/atoms")
     every = streams.update_atoms(updates.dropDuplicates(["update_id"]))
     want = every.select(*streams.ATOM_COLUMNS)
     assert atoms.exceptAll(want).count() == 0 and want.exceptAll(atoms).count() == 0
-    sizes = spark.read.parquet(f"{tmp_path}/sizes")
+    sizes = streams.latest_sizes(spark.read.parquet(f"{tmp_path}/sizes"))
     assert sizes.count() == every.select("kind", "make", "model", "year", "version", "body", "cab", "bed").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streamed_verdicts_equal_those_of_the_matchers(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    got = streams.stream_audit_updates(spark, root)
+    rules = conform_rule_sheet(read_table(spark, root, "rule_sheets"))
+    lines = read_table(spark, root, "size_updates").dropDuplicates(["update_id"])
+    atoms = streams.update_atoms(lines).select(*streams.ATOM_COLUMNS)
+    has_cab = (F.col("cab") != "") | (F.col("bed") != "")
+    verdicts = match.atom_verdicts(atoms.where(~has_cab), rules, False).unionByName(
+        match.atom_verdicts(atoms.where(has_cab), rules, True)
+    )
+    want = match.with_verdicts(atoms, verdicts).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.select("verdict").distinct().count() > 1
