@@ -8,6 +8,7 @@ exactly one rule of its own size; it runs per (make, family) on executors.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from rangefit.functions.text import format_number, natural_sorted, to_number, tr
 from rangefit.functions.versions import has_base, version_tokens
 from rangefit.operators import greedy
 from rangefit.operators.families import with_family
+from rangefit.session import written
 from rangefit.vocab import NON_PICKUP, PICKUP
 
 
@@ -216,6 +218,26 @@ HIGH_SCHEMA = T.StructType(
 _RULE_COLUMNS = ["car", "model", "body", "version", "cab", "bed", "size", "year_start", "year_end"]
 
 
+def _family_of(rules_pdf: pd.DataFrame, atoms_pdf: pd.DataFrame, pickup: bool):
+    """One family's rules, atoms and model positions, for work on the executors."""
+    listed = rules_pdf[rules_pdf["position"].notna()]
+    positions = {str(m).lower(): float(p) for m, p in zip(listed["model"], listed["position"], strict=True)}
+    rules = [
+        greedy.Rule(r.car, r.model, r.body, r.version, r.cab, r.bed, r.size, int(r.year_start), int(r.year_end))
+        for r in rules_pdf.itertuples(index=False)
+    ]
+    return rules, greedy.Atoms(atoms_pdf, pickup, greedy.Lexicon.of(rules_pdf, atoms_pdf)), positions
+
+
+def _parsed_texts() -> list:
+    """What the version and bed of a rule or atom mean."""
+    span = bed_span(F.array("bed"))
+    return [
+        version_tokens("version").alias("version_tokens"),
+        *[span[c].alias(f"bed_{c}") for c in ("low", "high", "labels")],
+    ]
+
+
 def _family_job(pickup: bool, with_log: bool):
     kind = PICKUP if pickup else NON_PICKUP
     names = [f.name for f in HIGH_SCHEMA.fields]
@@ -224,15 +246,7 @@ def _family_job(pickup: bool, with_log: bool):
         if rules_pdf.empty:
             return pd.DataFrame(columns=names)
         make, family = key
-        positions = {}
-        for m, p in zip(rules_pdf["model"], rules_pdf["position"]):
-            if p is not None and not pd.isna(p):
-                positions[str(m).lower()] = float(p)
-        rules = [
-            greedy.Rule(r.car, r.model, r.body, r.version, r.cab, r.bed, r.size, int(r.year_start), int(r.year_end))
-            for r in rules_pdf.itertuples(index=False)
-        ]
-        atoms = greedy.Atoms(atoms_pdf, pickup, greedy.Lexicon.of(rules_pdf, atoms_pdf))
+        rules, atoms, positions = _family_of(rules_pdf, atoms_pdf, pickup)
         final, log = greedy.compress_family(make, rules, atoms, positions, pickup, with_log)
         out = [
             {
@@ -330,11 +344,7 @@ def high_compress(
     # same hash partitioning on (make, family), so the cogroup adds no further shuffle. Both
     # sides descend from one scan; fresh aliases keep the cogroup's columns unambiguous.
     parts = family_partitions(rules.sparkSession)
-    span = bed_span(F.array("bed"))
-    parsed = [
-        version_tokens("version").alias("version_tokens"),
-        *[span[c].alias(f"bed_{c}") for c in ("low", "high", "labels")],
-    ]
+    parsed = _parsed_texts()
     multi = multi.select(*[F.col(c).alias(c) for c in multi.columns], *parsed).repartition(
         parts, "make", "family"
     )
@@ -403,6 +413,78 @@ def merge_log(tagged: DataFrame) -> DataFrame:
     ).select(*LOG_COLUMNS)
 
 
+#: Rules of a family whose pairs one task judges; a larger family is shared out.
+LEFT_RULES_PER_TASK = 100
+
+_SIDE = ["car", "model", "version", "cab", "bed"]
+PAIR_VERDICT_SCHEMA = ", ".join(
+    ["make string", "family string", "size string"]
+    + [f"left_{c} string" for c in _SIDE] + ["left_start int"]
+    + [f"right_{c} string" for c in _SIDE] + ["right_start int", "result string", "reason string"]
+)
+
+
+def _judge_pickup_pairs(key, rules_pdf: pd.DataFrame, atoms_pdf: pd.DataFrame) -> pd.DataFrame:
+    make, family, share = key
+    rules, atoms, positions = _family_of(rules_pdf, atoms_pdf, pickup=True)
+    rules.sort(key=lambda r: (r.start, r.end, r.version, r.cab, r.bed, r.size, r.car, r.model))
+    # the first failing fact gives the reason, so facts are kept in the order they are checked
+    order = atoms.df.sort_values(["model", "year", "size", "cab", "bed", "version"]).index.to_numpy()
+    sizes = atoms.size[order]
+    own = {size: sizes == size for size in {r.size for r in rules}}
+    captured = [atoms.captured(r)[order].astype(np.int32) for r in rules]
+    hits = np.sum(captured, axis=0)
+    right_hits = np.sum([c * own[r.size] for c, r in zip(captured, rules, strict=True)], axis=0)
+    out = []
+    for i in range(int(share), len(rules), int(rules_pdf["shares"].iloc[0])):
+        left = rules[i]
+        for j in range(i + 1, len(rules)):
+            right = rules[j]
+            if right.size != left.size:
+                continue
+            merged = greedy.merge_pair(left, right, make, positions, True, atoms.lexicon)
+            change = atoms.captured(merged)[order] - captured[i] - captured[j]
+            now = hits + change
+            bad = (now != 1) | (right_hits + change * own[left.size] != 1)
+            reason = ""
+            if bad.any():
+                n = now[np.argmax(bad)]
+                reason = "multi_hit" if n > 1 else "wrong_size" if n else "no_hit"
+            sides = [x for r in (left, right) for x in (r.car, r.model, r.version, r.cab, r.bed, r.start)]
+            out.append((make, family, left.size, *sides, "fallback" if reason else "success", reason))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in PAIR_VERDICT_SCHEMA.split(", ")])
+
+
+def validate_pickup_pairs(rules: DataFrame, atoms: DataFrame, families: DataFrame) -> DataFrame:
+    """Per pair of equal-size lossless pickup rules of a family: may their merge replace them?
+
+    It may if every fact of the family then meets exactly one rule, of its own size; otherwise the
+    first fact that doesn't gives the reason. A large family's pairs are shared out over tasks, each
+    of which gets the family's rules and facts, far fewer than its pairs.
+    """
+    family = ["make", "family"]
+    rules = with_family(rules, families).select(
+        *family, "position", *_SIDE, F.lit("").alias("body"), "size", "year_start", "year_end", *_parsed_texts()
+    )
+    sizes = rules.groupBy(*family).agg(F.ceil(F.count(F.lit(1)) / LEFT_RULES_PER_TASK).cast("int").alias("shares"))
+    shares = written(sizes, "family-shares")
+    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    facts = atoms.select("make", "model", "year", "version", "cab", "bed", "size").distinct()
+    facts = with_family(facts, families).select(
+        *family, "model", "year", F.lit("").alias("body"), "version", "cab", "bed", "size", *_parsed_texts()
+    )
+    key = [*family, "share"]
+    tasks = family_partitions(rules.sparkSession)
+
+    def shared_out(rows: DataFrame) -> DataFrame:
+        rows = rows.join(shares, family).select("*", share)
+        # both sides hold the same tables' columns: new names keep them apart
+        return rows.select(*[F.col(c).alias(c) for c in rows.columns]).repartition(tasks, *key)
+
+    judged = shared_out(rules).groupBy(*key).cogroup(shared_out(facts).groupBy(*key))
+    return judged.applyInPandas(_judge_pickup_pairs, PAIR_VERDICT_SCHEMA)
+
+
 CANDIDATE_KEY = [
     "make", "family", "size", "left_model", "left_body", "left_version", "left_start",
     "right_model", "right_body", "right_version", "right_start",
