@@ -159,6 +159,19 @@ def current_rules(spark: SparkSession, path: str) -> DataFrame:
     return now.where(F.col("size").isNotNull()).select(*RULE_COLUMNS)
 
 
+def start_rule_table(sized: DataFrame, dim: DataFrame, path: str) -> None:
+    """Put the lossless rules of a sheet into the rule table at ``path``."""
+    rules = families.with_family(lossless_both(sized), dim).select("family", *RULE_COLUMNS)
+    upsert_rules(rules, rules.select(*RULE_FAMILY).distinct(), path)
+
+
+def refresh_rule_table(sized: DataFrame, merged: DataFrame, dim: DataFrame, path: str) -> None:
+    """Bring the rule table of ``sized`` to the state of ``merged``, redoing only touched families."""
+    changed = changed_atoms(sized, merged, by_car=True)
+    touched = written(touched_families(changed, dim), "touched-families")
+    upsert_rules(rebuilt_rules(merged, touched, dim), touched, path)
+
+
 def refresh_lossless_rules(spark: SparkSession, root: str) -> DataFrame:
     """Lossless rules of both kinds after the add-batches: a rule table whose touched families are redone.
 
@@ -170,10 +183,8 @@ def refresh_lossless_rules(spark: SparkSession, root: str) -> DataFrame:
         as_sized(merge_updates(sized, routed_updates(read_table(spark, root, "size_updates"))))
     )
     table = new_table_path(spark, "rule-table")
-    before = families.with_family(lossless_both(sized), dim).select("family", *RULE_COLUMNS)
-    upsert_rules(before, before.select(*RULE_FAMILY).distinct(), table)
-    touched = written(touched_families(changed_atoms(sized, merged, by_car=True), dim), "touched-families")
-    upsert_rules(rebuilt_rules(merged, touched, dim), touched, table)
+    start_rule_table(sized, dim, table)
+    refresh_rule_table(sized, merged, dim, table)
     return current_rules(spark, table)
 
 

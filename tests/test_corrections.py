@@ -47,7 +47,7 @@ def test_a_rule_does_not_exclude_its_own_version(spark):
     assert [r.version for r in got.where("size = 'S'").collect()] == ["Sport Excl: GT"]
 
 
-def test_new_car_names_and_piped_pickups_reach_the_refreshed_rules(spark):
+def test_new_car_names_and_piped_pickups_reach_the_refreshed_rules(spark, tmp_path):
     def row(i: int, car: str, model: str, size: str) -> tuple:
         return (i, PICKUP, car, "M", model, "2010", "", "", "Crew", "5.5", size, "")
 
@@ -56,10 +56,14 @@ def test_new_car_names_and_piped_pickups_reach_the_refreshed_rules(spark):
         [row(1, "M A", "A", "S"), row(3, "M  A new", "A", "S"), row(2, "M B", "B|C", "L")], SIZED
     )
     families = spark.createDataFrame([], "make_key string, model_key string, family string, position int")
-    changed = updates.changed_atoms(before, after, by_car=True)
-    got = updates.refresh_rules(updates.lossless_both(before), after, changed, families)
-    want = updates.lossless_both(after)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and want.count() == 3
+    table = f"{tmp_path}/rules"
+    updates.start_rule_table(before, families, table)
+    without_a = after.where("model <> 'A'")
+    # the second refresh repeats the first, and the last leaves a family without rules
+    for old, new, rules in ((before, after, 3), (before, after, 3), (after, without_a, 1)):
+        updates.refresh_rule_table(old, new, families, table)
+        got, want = updates.current_rules(spark, table), updates.lossless_both(new)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and want.count() == rules
 
 
 def test_text_sheets_bring_row_ids(spark, tmp_path):
