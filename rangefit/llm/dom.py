@@ -13,7 +13,7 @@ BLOCKS = frozenset(
     "menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose content is never shown as text.
-HIDDEN = "script|style|head|template|noscript|iframe|object|svg|math|select|textarea|button|canvas"
+HIDDEN = "script|style|template|noscript|iframe|object|svg|select|textarea|button|canvas"
 #: An opening tag of the key closes an open element of the value, up to the nearest container.
 CLOSES = {
     "li": {"li"},
@@ -25,8 +25,18 @@ CLOSES = {
 }
 _CONTAINERS = frozenset("ul ol dl menu table tbody thead tfoot".split())
 
+#: A head with all that may stand in one. Its end tag may be missing: the first other tag or text
+#: belongs to the body. An element left open in a head ends with it.
+_HEAD = (
+    r"<head(?=[\s/>])[^>]*>(?:\s+|<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"|<(?P<part>script|style|template|noscript|noframes)(?=[\s/>]).*?(?:</(?P=part)\s*>|(?=</head\s*>)|\Z)"
+    r"|<title(?=[\s/>]).*?(?:</title\s*>|(?=</head\s*>|<body[\s>])|\Z)"
+    r"""|<(?:meta|link|base|basefont|bgsound)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>"""
+    r"|</(?!(?:head|body|html|br)[\s>])[a-z][^>]*>)*+(?:</head\s*>)?"
+)
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{HIDDEN})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|{_HEAD}|<title(?=[\s/>])[^>]*>[^<]*</title\s*>"
+    rf"|<(?P<raw>{HIDDEN})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<[!?][^>]*>",
     re.S | re.I,

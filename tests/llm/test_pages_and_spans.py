@@ -45,6 +45,25 @@ def test_broken_and_odd_pages(spark, extractor):
     assert [r.n_chars for r in got] == [len(r.text) for r in got] and got[1].text == got[2].text == ""
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>T <b></title><meta content='a > b'><script>'<p>no</p>'</script><!-- <p>no --></head><body>",
+    "<head><title>T</title><link href=x><style>p {}</style><body>",
+    "<head><title>T</title><script>'<div>no</div>'</script>",
+    "<HEAD\n><title>T</title></title>\n",
+    "<head><title>T</head><body>",
+    "<head><script src=x /></head><body>",
+    "<head>",
+])
+def test_a_head_ends_where_the_body_begins(head):
+    for body in ("<p>One.</p><script></script>", "<div>One.</div>", "One."):
+        assert [t for t in dom.read_page("<html>" + head + body).texts if t] == ["One."]
+
+
+def test_formulas_are_text():
+    html = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>"
+    assert [t for t in dom.read_page(html).texts if t] == ["So x=2 holds."]
+
+
 def test_decoding_never_keeps_a_node_below_a_dropped_one():
     pick = np.random.default_rng(1)
     for _ in range(40):
