@@ -2,17 +2,18 @@
 
 The tagger learns from labelled spans: those of the patterns in a bounded sample of texts, and the
 same data written as patterns don't expect it, such as phone numbers without a country code,
-mistyped card numbers, and secrets after their name. It reads overlapping windows; each character
-takes its tag from the window in which it lies most central. Pattern spans always stay; the tagger
-adds spans that touch none of them, under kinds of their own.
-
-A span holds a digit or an @, so windows without either are known to hold none and are not read.
+mistyped card numbers, and secrets after their name. The name alone tells a secret from a harmless
+value, so the tagger also learns from the same value after other names. It reads every text whole, in
+overlapping windows; each character takes its tag from the window in which it lies most central.
+Pattern spans always stay; the tagger adds spans that touch none of them, under kinds of their own.
 """
 
 from __future__ import annotations
 
 import random
 import re
+import string
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,15 @@ from rangefit.llm.tagger import Tagger
 
 #: Texts whose spans the tagger learns from.
 SAMPLE_TEXTS = 800
+#: Characters in a practice window, in a window of a text that is read, and shared by neighbours.
 WINDOW = 96
-STRIDE = 48
+READ = 960
+EDGE = 96
 HIDDEN = 16
 #: Windows that training goes through in all, so it takes as long for every sample.
-WINDOWS_SEEN = 24_000
+WINDOWS_SEEN = 48_000
+#: Made-up values that training shows after a secret's name and after a harmless one.
+NAMED_VALUES = 2_500
 SHORTEST = 6
 
 #: What the tagger tells apart, and the kinds under which its spans are reported.
@@ -37,21 +42,22 @@ LEARNT = ("email", "ip", "card", "phone", "secret")
 ADDED = ("email_like", "ip_like", "card_like", "phone_like", "secret")
 
 _MARKS = "@.-_+()\"'=:/,%#"
-_SYMBOLS = np.full(0x250, 6, np.uint8)
-_SYMBOLS[0x80:] = 5
-for _c in range(0x80):
-    _ch = chr(_c)
-    _SYMBOLS[_c] = (
-        1 if _ch.isdigit() else 2 if _ch.islower() else 3 if _ch.isupper()
-        else 4 if _ch.isspace() else 7 + _MARKS.index(_ch) if _ch in _MARKS else 6
-    )
-#: 0 pads a window; 1 to 6 are digits, letters, spaces, non-ASCII and other characters.
-SYMBOLS = 7 + len(_MARKS)
-
+#: Letters of the Latin alphabet and its accented forms; each is a symbol of its own.
+_LETTERS = [chr(c) for c in range(0x100) if chr(c).isalpha()]
+#: 0 pads a window; 1 to 4 are digits, white space, other ASCII and other characters.
+SYMBOLS = 5 + len(_MARKS) + len(_LETTERS)
+_SYMBOLS = np.full(0x101, 4, np.uint8)
+_SYMBOLS[:0x80] = [1 if chr(c).isdigit() else 2 if chr(c).isspace() else 3 for c in range(0x80)]
+for _k, _ch in enumerate([*_MARKS, *_LETTERS]):
+    _SYMBOLS[ord(_ch)] = 5 + _k
+
+_SECRET_NAMES = ("token", "secret", "password", "passwd", "api_key", "api-key", "apikey")
+_HARMLESS_NAMES = (
+    "title", "name", "version", "commit", "author", "color", "checksum", "file", "id", "topic", "task",
+    "section", "path", "status", "note", "sha1", "build", "class", "product", "answer", "page",
+)
 _SECRET = re.compile(
-    r"\b(?:token|secret|password|passwd|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-    r"([A-Za-z0-9_./+-]{8,})",
-    re.I,
+    rf"\b(?:{'|'.join(_SECRET_NAMES)})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?([A-Za-z0-9_./+-]{{8,}})", re.I
 )
 _ALLOWED = np.ones((2 * len(LEARNT) + 1,) * 2, bool)
 for _k in range(len(LEARNT)):  # tag 2k+1 begins a span of kind k, tag 2k+2 goes on with it
@@ -60,7 +66,7 @@ for _k in range(len(LEARNT)):  # tag 2k+1 begins a span of kind k, tag 2k+2 goes
 
 
 def symbols_of(text: str) -> np.ndarray:
-    """One small number per character, telling its sort."""
+    """One small number per character."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     return _SYMBOLS[np.minimum(codes, len(_SYMBOLS) - 1)]
 
@@ -69,7 +75,7 @@ def labelled_spans(text: str) -> list[tuple[str, int, int]]:
     """The spans to learn: pattern spans, mistyped card numbers, and secrets after their name."""
     spans = find_patterns(text)
     spans += [("card", a, b) for a, b, right in card_shaped(text) if not right]
-    return spans + [("secret", *m.span(1)) for m in _SECRET.finditer(text) if re.search("[0-9]", m[1])]
+    return spans + [("secret", *m.span(1)) for m in _SECRET.finditer(text)]
 
 
 def _reworded(kind: str, value: str, pick: random.Random) -> str:
@@ -93,6 +99,22 @@ def _harmless(pick: random.Random) -> str:
                         f"{b} %", f"{a}-{b}", f"{b}{c}", f"{c}/{a}", f"{a}.0"])
 
 
+def _assigned(pick: random.Random, words: list[str]) -> tuple[str, str, str]:
+    """A made-up value with what stands before and after it, but for its name."""
+    shape = pick.randrange(4)
+    if shape == 0:
+        value = "".join(pick.choices("0123456789abcdef", k=pick.randint(8, 40)))
+    elif shape == 1:
+        value = "".join(pick.choices(string.ascii_letters + string.digits, k=pick.randint(8, 32)))
+    elif shape == 2:
+        value = "".join(pick.choices(string.ascii_letters, k=pick.randint(8, 24)))
+    else:
+        value = pick.choice(["", "", "-", "_"]).join(pick.choices(words, k=pick.randint(2, 4)))[:40]
+        value = value.strip("-_").ljust(8, "x")
+    before, after = pick.choice([(' = "', '"'), (": ", ""), ("=", ""), (": '", "'"), ('": "', '"'), (" = ", "")])
+    return before, value, after
+
+
 def practice_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Windows around spans and other digits, as (symbols, tags)."""
     pick = random.Random(seed)
@@ -113,6 +135,19 @@ def practice_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.nd
         symbols.append(row)
         tags.append(tag)
 
+    words = sorted({w.lower() for t in texts for w in re.findall("[A-Za-z]{3,9}", t[:2000])}) or ["word"]
+    for k in range(NAMED_VALUES if texts else 0):
+        text = texts[k % len(texts)]
+        at = pick.randint(0, len(text))
+        left = re.split("[0-9@:=]", text[max(0, at - WINDOW) : at])[-1]
+        right = re.split("[0-9@:=]", text[at : at + WINDOW])[0]
+        before, value, after = _assigned(pick, words)
+        for names, kinds in ((_SECRET_NAMES, ["secret"]), (_HARMLESS_NAMES, [])):
+            name = pick.choice(names)
+            name = pick.choice([name, name, name.upper(), name.capitalize()])
+            start = len(left) + 1 + len(name + before)
+            whole = f"{left} {name}{before}{value}{after} {right}"
+            add(whole, [(kind, start, start + len(value)) for kind in kinds], start)
     for text in texts:
         spans = labelled_spans(text)
         for kind, a, b in spans[:4]:
@@ -141,34 +176,25 @@ def train_tagger(texts: list[str]) -> Tagger | None:
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int]]]:
     """The tagger's spans of each text."""
     sorts = [symbols_of(t) for t in texts]
-    where, windows = [], []
+    lines = [np.zeros(len(sort), np.uint8) for sort in sorts]
+    windows: dict[int, list[tuple[int, int]]] = defaultdict(list)  # by padded length
     for i, sort in enumerate(sorts):
-        telling = np.flatnonzero((sort == 1) | (sort == 7))
-        cells = np.unique(telling // STRIDE)
-        for k in np.union1d(cells, np.maximum(cells - 1, 0)).tolist():
-            row = np.zeros(WINDOW, np.uint8)
-            part = sort[k * STRIDE : k * STRIDE + WINDOW]
-            row[: len(part)] = part
-            where.append((i, k))
-            windows.append(row)
-    tags = {}
-    for start in range(0, len(windows), 512):
-        found = tagger.decode(np.array(windows[start : start + 512]).T, _ALLOWED).T
-        tags.update(zip(where[start : start + 512], found, strict=True))
-    spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    quarter = (WINDOW - STRIDE) // 2
-    whole: dict[int, list[int]] = {}
-    for i, k in where:
-        whole.setdefault(i, []).append(k)
-    for i, cells in whole.items():
-        read = set(cells)
-        line = np.zeros(len(sorts[i]) + WINDOW, np.uint8)
-        for k in cells:  # each window speaks for its middle, and for an edge no other window reads
-            a = quarter if k - 1 in read else 0
-            b = WINDOW - quarter if k + 1 in read else WINDOW
-            line[k * STRIDE + a : k * STRIDE + b] = tags[i, k][a:b]
-        spans[i] = _spans_of(line[: len(sorts[i])], texts[i])
-    return spans
+        for at in range(0, max(1, len(sort) - EDGE), READ - EDGE):
+            windows[-(-min(READ, len(sort) - at) // WINDOW) * WINDOW].append((i, at))
+    windows.pop(0, None)
+    for size, where in windows.items():
+        for start in range(0, len(where), 512):
+            part = where[start : start + 512]
+            rows = np.zeros((len(part), size), np.uint8)
+            for row, (i, at) in zip(rows, part, strict=True):
+                piece = sorts[i][at : at + size]
+                row[: len(piece)] = piece
+            for tags, (i, at) in zip(tagger.decode(rows.T, _ALLOWED).T, part, strict=True):
+                # Neighbours share an edge, and each speaks for its own half of it.
+                a = EDGE // 2 if at else 0
+                b = READ - EDGE // 2 if at + READ < len(sorts[i]) else len(sorts[i]) - at
+                lines[i][at + a : at + b] = tags[a:b]
+    return [_spans_of(line, text) if text else [] for line, text in zip(lines, texts, strict=True)]
 
 
 def _spans_of(line: np.ndarray, text: str) -> list[tuple[str, int, int]]:
@@ -180,10 +206,10 @@ def _spans_of(line: np.ndarray, text: str) -> list[tuple[str, int, int]]:
     out = []
     for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(kind)], strict=True):
         if kind[a]:
-            value = text[a:b]
+            name, value = ADDED[kind[a] - 1], text[a:b]
             a, b = a + len(value) - len(value.lstrip()), b - len(value) + len(value.rstrip())
-            if b - a >= SHORTEST and re.search("[0-9@]", text[a:b]):
-                out.append((ADDED[kind[a] - 1], a, b))
+            if b - a >= SHORTEST and (name == "secret" or re.search("[0-9@]", text[a:b])):
+                out.append((name, a, b))
     return out
 
 
@@ -200,8 +226,9 @@ def all_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list, list]
 
 
 def train_on_documents(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Tagger | None:
-    """Fit on ``sample`` texts with digits or an @, chosen by a hash of the text."""
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text")
+    """Fit on ``sample`` texts with digits, an @ or a secret's name, chosen by a hash of the text."""
+    telling = "[0-9@]|(?i:" + "|".join(_SECRET_NAMES) + ")"
+    texts = docs.where(F.col("text").rlike(telling)).select("text")
     rows = texts.orderBy(F.xxhash64("text")).limit(sample).collect()
     return train_tagger([r["text"] for r in rows])
 
@@ -217,7 +244,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             spans = [
-                s for k in range(0, len(texts), 500) for s in all_spans(shared.value, texts[k : k + 500])
+                s for k in range(0, len(texts), 2000) for s in all_spans(shared.value, texts[k : k + 2000])
             ]
             out = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64")})
             for kind in KINDS:

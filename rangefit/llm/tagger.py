@@ -14,9 +14,38 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1)
 
 
-def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis, keepdims=True)
-    return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
+def _step(x: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Log of the summed odds of each tag after a move; ``moves`` are odds, not their logs."""
+    top = x.max(1, keepdims=True)
+    return np.log(np.exp(x - top) @ moves) + top
+
+
+def _may_hold_tags(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether a window's best path may leave tag 0.
+
+    A stretch of other tags gains at most its best scores and moves over those of tag 0. Where no
+    stretch can gain anything, the path that stays at tag 0 is the best one.
+    """
+    moves = moves - moves[0, 0]
+    within = moves[1:, 1:].max()
+    around = max(moves[0, 1:].max(), (first[1:] - first[0]).max()) + max(moves[1:, 0].max(), 0) - within
+    gains = scores[:, :, 1:].max(2) - scores[:, :, 0] + within
+    sums = np.cumsum(gains, 0, dtype=np.float64)
+    lows = np.minimum.accumulate(np.vstack([np.zeros_like(sums[:1]), sums[:-1]]), 0)
+    return (sums - lows).max(0) + around > -1e-3
+
+
+def _best_path(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Viterbi; where each best path came from is worked out only on the way back."""
+    best = np.ascontiguousarray(scores.transpose(0, 2, 1))  # time, tag, window
+    best[0] += first[:, None]
+    for t in range(1, len(best)):
+        best[t] += (best[t - 1][:, None] + moves[:, :, None]).max(0)
+    tags = np.empty((len(best), best.shape[2]), np.int8)
+    tags[-1] = best[-1].argmax(0)
+    for t in range(len(best) - 1, 0, -1):
+        tags[t - 1] = (best[t - 1].T + moves.T[tags[t]]).argmax(1)
+    return tags
 
 
 @dataclass
@@ -68,21 +97,49 @@ class Tagger:
         )
         return states @ self.weights["out"] + self.weights["bias"], states
 
+    def _quick_scores(self, symbols: np.ndarray) -> np.ndarray:
+        """Tag scores as ``scores`` gives them, worked out in place and without a trace.
+
+        Units come before windows, so each gate is one block of memory, and as a sigmoid is a
+        halved tanh, one call serves all gates.
+        """
+        w = self.weights
+        size = len(w["f_rec"])
+        half = np.repeat(np.float32([0.5, 1]), [3 * size, size])
+        count, places = symbols.shape[1], symbols.astype(np.intp)
+        total = np.empty((len(symbols), len(w["bias"]), count), np.float32)
+        total[:] = w["bias"][:, None]
+        for side, out in (("f", w["out"][:size]), ("b", w["out"][size:])):
+            w_in = np.ascontiguousarray((w[f"{side}_in"] * half).T)
+            # Cell and hidden states are kept doubled, so the weights of the hidden state are halved.
+            w_rec, out = np.ascontiguousarray((w[f"{side}_rec"] * half).T) / 2, out.T / 2
+            h, c = np.zeros((size, count), np.float32), np.zeros((size, count), np.float32)
+            z, g = np.empty((4 * size, count), np.float32), np.empty((size, count), np.float32)
+            recalled = np.empty_like(z)
+            for t in range(len(symbols)) if side == "f" else range(len(symbols) - 1, -1, -1):
+                np.take(w_in, places[t], axis=1, out=z, mode="clip")
+                z += np.matmul(w_rec, h, out=recalled)
+                np.tanh(z, out=z)
+                z[: 3 * size] += 1
+                c *= z[size : 2 * size]
+                c *= 0.5
+                np.multiply(z[:size], z[3 * size :], out=g)
+                c += g
+                np.multiply(c, 0.5, out=g)
+                np.tanh(g, out=g)
+                np.multiply(z[2 * size : 3 * size], g, out=h)
+                total[t] += out @ h
+        return total.transpose(0, 2, 1)
+
     def decode(self, symbols: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         """The best tag sequence per window (Viterbi) among the ``allowed`` moves."""
-        scores, _ = self.scores(symbols)
+        scores = self._quick_scores(symbols)
         moves = np.where(allowed, self.weights["moves"], -1e4)
-        best = scores[0] + np.where(allowed[0], self.weights["start"], -1e4)
-        back = np.zeros(scores.shape, np.int8)
-        for t in range(1, len(scores)):
-            paths = best[:, :, None] + moves
-            back[t] = paths.argmax(1)
-            best = paths.max(1) + scores[t]
-        tags = np.empty(symbols.shape, np.int8)
-        tags[-1] = best.argmax(1)
-        rows = np.arange(symbols.shape[1])
-        for t in range(len(scores) - 1, 0, -1):
-            tags[t - 1] = back[t][rows, tags[t]]
+        first = np.where(allowed[0], self.weights["start"], -1e4)
+        tags = np.zeros(symbols.shape, np.int8)
+        rows = np.flatnonzero(_may_hold_tags(scores, moves, first))
+        if len(rows):
+            tags[:, rows] = _best_path(scores[:, rows], moves, first)
         return tags
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, dict]:
@@ -92,26 +149,29 @@ class Tagger:
         w = self.weights
         steps, count, _ = scores.shape
         rows = np.arange(count)
+        moves = np.exp(w["moves"])
         ahead = np.empty_like(scores)
         ahead[0] = scores[0] + w["start"]
         for t in range(1, steps):
-            ahead[t] = _logsum(ahead[t - 1][:, :, None] + w["moves"], 1) + scores[t]
+            ahead[t] = _step(ahead[t - 1], moves) + scores[t]
         behind = np.zeros_like(scores)
         for t in range(steps - 2, -1, -1):
-            behind[t] = _logsum(w["moves"] + (scores[t + 1] + behind[t + 1])[:, None, :], 2)
-        total = _logsum(ahead[-1], 1)
+            behind[t] = _step(scores[t + 1] + behind[t + 1], moves.T)
+        total = _step(ahead[-1], np.ones((len(moves), 1), moves.dtype))[:, 0]
 
         truth = np.zeros_like(scores)
         np.put_along_axis(truth, tags[:, :, None].astype(np.int64), 1.0, 2)
         d_scores = (np.exp(ahead + behind - total[:, None]) - truth) / count
         grad = {k: np.zeros_like(v) for k, v in w.items()}
         gold = scores[0][rows, tags[0]] + w["start"][tags[0]]
-        for t in range(1, steps):
-            after = scores[t] + behind[t] - total[:, None]
-            both = np.exp(ahead[t - 1][:, :, None] + w["moves"] + after[:, None, :])
-            grad["moves"] += both.sum(0) / count
-            np.add.at(grad["moves"], (tags[t - 1], tags[t]), -1.0 / count)
-            gold = gold + w["moves"][tags[t - 1], tags[t]] + scores[t][rows, tags[t]]
+        top = ahead[:-1].max(2, keepdims=True)
+        left = np.exp(ahead[:-1] - top).reshape(-1, len(moves))
+        right = np.exp(scores[1:] + behind[1:] - total[:, None] + top).reshape(-1, len(moves))
+        taken = np.zeros_like(w["moves"])
+        np.add.at(taken, (tags[:-1], tags[1:]), 1)
+        grad["moves"] = (moves * (left.T @ right) - taken) / count
+        gold = gold + w["moves"][tags[:-1], tags[1:]].sum(0)
+        gold = gold + np.take_along_axis(scores[1:], tags[1:, :, None].astype(np.int64), 2).sum((0, 2))
         grad["start"] = d_scores[0].sum(0)
         grad["bias"] = d_scores.sum((0, 1))
         grad["out"] = np.tensordot(states, d_scores, ((0, 1), (0, 1)))
@@ -121,6 +181,7 @@ class Tagger:
         for side, part in (("f", slice(0, size)), ("b", slice(size, None))):
             d_h = np.zeros((count, size), np.float32)
             d_c = np.zeros_like(d_h)
+            changes = np.empty((steps, count, 4 * size), w["f_in"].dtype)
             for t, i, f, o, g, before, tanh_c, h_before in reversed(traces[side]):
                 d_h = d_h + d_states[t][:, part]
                 d_c = d_c + d_h * o * (1 - tanh_c**2)
@@ -128,10 +189,12 @@ class Tagger:
                     [d_c * g * i * (1 - i), d_c * before * f * (1 - f),
                      d_h * tanh_c * o * (1 - o), d_c * i * (1 - g**2)], axis=1
                 )
-                grad[f"{side}_in"] += (symbols[t] == sorts).astype(np.float32) @ d_z
+                changes[t] = d_z
                 grad[f"{side}_rec"] += h_before.T @ d_z
                 d_h = d_z @ w[f"{side}_rec"].T
                 d_c = d_c * f
+            chosen = (symbols.reshape(-1) == sorts).astype(changes.dtype)
+            grad[f"{side}_in"] = chosen @ changes.reshape(-1, 4 * size)
         return float((total - gold).mean()), grad
 
     def fit(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from datetime import datetime
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -139,6 +140,43 @@ def test_tagger_adds_held_out_data_that_patterns_miss(spark):
     assert privacy.find_personal_data(rows.limit(0)).count() == 0
 
 
+def test_decoding_finds_the_best_of_all_paths():
+    pick = np.random.default_rng(4)
+    allowed = np.ones((3, 3), bool)
+    allowed[0, 2] = False
+    for seed in range(20):
+        tagger = Tagger.fresh(6, 3, 4, seed)
+        tagger.weights |= {"moves": pick.normal(0, 2, (3, 3)), "start": pick.normal(0, 2, 3),
+                           "out": tagger.weights["out"] * 20, "bias": np.array([pick.uniform(0, 9), 0, 0])}
+        symbols = pick.integers(0, 6, (5, 4))
+        scores, moves = tagger.scores(symbols)[0], np.where(allowed, tagger.weights["moves"], -1e4)
+        for k, found in enumerate(tagger.decode(symbols, allowed).T.tolist()):
+            worth = {
+                path: (tagger.weights["start"][path[0]] if allowed[0, path[0]] else -1e4)
+                + sum(scores[t, k, tag] for t, tag in enumerate(path)) + sum(moves[a, b] for a, b in pairwise(path))
+                for path in product(range(3), repeat=5)
+            }
+            assert worth[tuple(found)] == pytest.approx(max(worth.values()), abs=1e-3)
+
+
+def test_names_tell_secrets_from_harmless_values():
+    """Names, values and secrets here are made up for the test."""
+    pick = random.Random(4)
+    words = "some plain words stand here and go on for a while until the line ends with others".split()
+    prose = lambda n: " ".join(pick.choices(words, k=n))
+    tagger = privacy.train_tagger([prose(60) for _ in range(400)])
+    right = total = 0
+    for _ in range(25):
+        for value in ("ab12cd34", "correcthorsebattery"):
+            for name, secret in (("token", True), ("password", True), ("title", False), ("version", False)):
+                text = f'{prose(300)} {name} = "{value}" {prose(30)}'
+                at = text.index(value)
+                (_, added), = privacy.all_spans(tagger, [text])
+                right += added == ([("secret", at, at + len(value))] if secret else [])
+                total += 1
+    assert right >= 0.9 * total
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda k: datetime(2026, 1, 1 + k)
     page, tag = "http://A.example:80/x#top", {"ETag": 'W/"1"', "Content-Length": "9", "Age": "1"}
