@@ -14,6 +14,7 @@ from rangefit.llm import (
     packing,
     privacy,
     quality,
+    rules,
     sharding,
 )
 
@@ -44,6 +45,12 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: what the quality rules count, and whether they keep it."""
+    verdicts = rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return verdicts.drop("lang")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return neardup.duplicate_groups(_table(spark, folder, "documents"))
