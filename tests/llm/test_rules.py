@@ -38,7 +38,7 @@ def texts() -> list[str | None]:
     return [
         None, "", " \n\t\x0b", "one", "a\nb\n a\na\n\n\na \n", *some, "x " * 8, "x " * 9, "x y " * 20,
         f"{part} {part}", f"{part} new {part} w0 w1\r\n{part}", "<b>" * 3000,
-    ]
+    ]
 
 
 def test_counts_equal_plain_ones(spark, texts):
