@@ -12,6 +12,7 @@ from rangefit.llm import (
     lines,
     neardup,
     packing,
+    phrases,
     privacy,
     quality,
     rules,
@@ -51,6 +52,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.drop("lang")
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return neardup.duplicate_groups(_table(spark, folder, "documents"))
