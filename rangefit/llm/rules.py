@@ -194,7 +194,8 @@ def choose_cutoffs(
         .groupBy("lang")
         .agg(*[F.percentile_approx(rule, ranks, 100_000).alias(f"{rule}_cuts") for rule in RULES])
     )
-    tested = known.where("not proposes").join(proposed, "lang")
+    # few rows of a known size: joined without gathering a language's documents in one task
+    tested = known.where("not proposes").join(written(proposed, "proposed-cutoffs"), "lang")
     # the cutoffs of a rule fall, so a text passes the first few and fails all others
     passed = F.least(*[_reached(F.col(rule), F.col(f"{rule}_cuts")) for rule in RULES])
     levels = range(len(STRICTNESS))
