@@ -12,10 +12,12 @@ from a bit table of a fixed size: where two phrases share a bit, some are counte
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,12 @@ CHUNK_WORDS = 32
 #: Size of the table of frequent phrases that every task gets: 8 MB.
 FILTER_BITS = 1 << 26
 
+#: A phrase's place in it: the hashes of its words, each times its number here, and of its language.
+WEIGHTS = (40_503, 48_271, 69_621, 92_821)
+
+#: Chunks that a task counts together.
+CHUNKS_AT_ONCE = 100_000
+
 NO_LANGUAGE = "und"
 CHUNK_SCHEMA = "lang string, chunk string, starts int, n long"
 COUNT_SCHEMA = "lang string, phrase string, n long"
@@ -47,10 +55,10 @@ def parse(text: str) -> Iterator[tuple[bytes, int]]:
     for piece in text.encode("utf-8", "replace").lower().translate(_PUNCTUATION).split(b"\n"):
         words = piece.split()
         start = 0
-        for k in range(1, len(words) - 1):
-            if crc32(words[k], crc32(words[k - 1])) % CHUNK_WORDS == 0:
-                yield b" ".join(words[start : k + MAX_WORDS]), k + 1 - start
-                start = k + 1
+        pairs = enumerate(zip(words, words[1:-1], strict=False), 2)
+        for end in [k for k, (a, b) in pairs if crc32(b, crc32(a)) % CHUNK_WORDS == 0]:
+            yield b" ".join(words[start : end + MAX_WORDS - 1]), end - start
+            start = end
         if words:
             yield b" ".join(words[start:]), len(words) - start
 
@@ -75,9 +83,11 @@ def chunk_table(docs: DataFrame) -> DataFrame:
 
 def _bits(frequent: DataFrame) -> bytes:
     """A bit for each hash of a frequent phrase; ``FILTER_BITS`` in all, however many there are."""
-    bit = F.crc32(F.concat_ws(" ", "lang", "phrase")) % FILTER_BITS
+    words = F.split("phrase", " ", -1)
+    hashed = F.transform(words, lambda w, k: F.crc32(w) * F.get(F.array(*map(F.lit, WEIGHTS)), k))
+    total = F.aggregate(hashed, F.crc32("lang"), lambda z, x: z + x)
     blocks = (
-        frequent.select((bit + 1).alias("bit"))
+        frequent.select((total % FILTER_BITS + 1).alias("bit"))
         .groupBy(F.bitmap_bucket_number("bit").alias("block"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
         .collect()
@@ -89,47 +99,69 @@ def _bits(frequent: DataFrame) -> bytes:
     return bytes(table)
 
 
-def _count_longer(chunks: DataFrame, frequent: DataFrame, words_each: int) -> DataFrame:
-    """Phrases of so many words whose two parts of one word less both look frequent, and their counts."""
-    spark = chunks.sparkSession
-    shared = spark.sparkContext.broadcast(_bits(frequent))
+def _count_in(lang: str, rows: pd.DataFrame, known: int, longest: int, bits: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Counts of one language's longer phrases in some chunks; see ``_count_longer``."""
+    words = " ".join(rows["chunk"]).split(" ")
+    codes, distinct = pd.factorize(np.array(words, object))
+    lengths = np.array([chunk.count(" ") + 1 for chunk in rows["chunk"]])
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    room = np.repeat(lengths, lengths) - place
+    times = np.repeat(rows["n"].to_numpy(), lengths)
+    hashes = np.array([crc32(w.encode()) for w in distinct], np.int64)[codes]
+
+    total = np.full(len(words) - known + 1, crc32(lang.encode()))
+    for k in range(known):
+        total += hashes[k : k + len(total)] * WEIGHTS[k]
+    bit = total % FILTER_BITS
+    good = (bits[bit >> 3] >> (bit & 7) & 1).astype(bool) & (room[: len(bit)] >= known)
+    starts = np.flatnonzero(good & (place < np.repeat(rows["starts"].to_numpy(), lengths))[: len(bit)])
+    for length in range(known + 1, longest + 1):
+        starts = starts[room[starts] >= length]
+        starts = starts[good[starts + length - known]]
+        key = codes[starts]
+        for k in range(1, length):
+            key = np.unique(key, return_inverse=True)[1] * len(distinct) + codes[starts + k]
+        _, first, phrase = np.unique(key, return_index=True, return_inverse=True)
+        count = np.zeros(len(first), np.int64)
+        np.add.at(count, phrase, times[starts])
+        texts = [" ".join(words[i : i + length]) for i in starts[first].tolist()]
+        if texts:
+            yield pd.DataFrame({"lang": lang, "phrase": texts, "n": count})
+
+
+def _count_longer(chunks: DataFrame, frequent: DataFrame, known: int, longest: int) -> DataFrame:
+    """Partial counts of phrases of ``known + 1`` to ``longest`` words.
+
+    Left out are those with a part of ``known`` words that surely isn't frequent.
+    """
+    shared = chunks.sparkSession.sparkContext.broadcast(_bits(frequent))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = shared.value
-        for batch in batches:
-            found: Counter = Counter()
-            known: dict = {}
-            for lang, chunk, starts, n in zip(*[batch[c] for c in batch], strict=True):
-                words = chunk.split(" ")
-                before = False
-                for k in range(min(starts + 1, len(words) - words_each + 2)):
-                    part = (lang, *words[k : k + words_each - 1])
-                    now = known.get(part)
-                    if now is None:
-                        bit = crc32(" ".join(part).encode()) % FILTER_BITS
-                        now = known[part] = bits[bit >> 3] >> (bit & 7) & 1
-                    if now and before:
-                        found[lang, " ".join(words[k - 1 : k - 1 + words_each])] += n
-                    before = now
-            if found:
-                frame = pd.DataFrame(found.keys(), columns=["lang", "phrase"])
-                yield frame.assign(n=list(found.values()))
+        bits = np.frombuffer(shared.value, np.uint8)
+        waiting: list[pd.DataFrame] = []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+            if waiting and (batch is None or sum(map(len, waiting)) >= CHUNKS_AT_ONCE):
+                for lang, rows in pd.concat(waiting).groupby("lang", sort=False):
+                    yield from _count_in(lang, rows, known, longest, bits)
+                waiting = []
 
     return chunks.select("lang", "chunk", "starts", "n").mapInPandas(run, COUNT_SCHEMA)
 
 
-def frequent_phrases(chunks: DataFrame, min_count: int = MIN_COUNT) -> list[DataFrame]:
-    """Tables of lang, phrase and a (its occurrences), for phrases of 1, 2 ... ``MAX_WORDS`` words."""
-    levels = []
-    for words_each in range(1, MAX_WORDS + 1):
-        if words_each == 1:
-            word = F.explode(F.slice(F.split("chunk", " ", -1), F.lit(1), F.col("starts")))
-            counted = chunks.select("lang", word.alias("phrase"), "n")
-        else:
-            counted = _count_longer(chunks, levels[-1], words_each)
+def frequent_phrases(chunks: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """lang, phrase and a (its occurrences), for phrases of up to ``MAX_WORDS`` words."""
+
+    def frequent(counted: DataFrame) -> DataFrame:
         total = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
-        levels.append(written(total.where(F.col("a") >= min_count), "frequent-phrases"))
-    return levels
+        return written(total.where(F.col("a") >= min_count), "frequent-phrases")
+
+    word = F.explode(F.slice(F.split("chunk", " ", -1), F.lit(1), F.col("starts")))
+    words = frequent(chunks.select("lang", word.alias("phrase"), "n"))
+    pairs = frequent(_count_longer(chunks, words, 1, 2))
+    longer = frequent(_count_longer(chunks, pairs, 2, MAX_WORDS))
+    return words.unionByName(pairs).unionByName(longer)
 
 
 def _part(start: int | str, words_each: int | str) -> Column:
@@ -149,12 +181,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     too; only the columns text and lang matter.
     """
     chunks = written(chunk_table(docs), "text-chunks")
-    levels = frequent_phrases(chunks, min_count)
-    known = levels[0]
-    for level in levels[1:]:
-        known = known.unionByName(level)
     # written out, the counts have a known size, by which Spark decides how to join them
-    known = written(known, "phrase-counts")
+    known = written(frequent_phrases(chunks, min_count), "phrase-counts")
     words = F.split("phrase", " ", -1)
     phrases = known.select("*", words.alias("words")).where(F.size("words") > 1)
 
