@@ -55,9 +55,15 @@ def pickup_rules(conformed_rules: DataFrame, with_blank_size: bool) -> DataFrame
     return rules if with_blank_size else rules.filter(F.col("size") != F.lit(""))
 
 
-def _version_ok(atom_version: Column) -> Column:
+def _by_model_and_year(atoms: DataFrame, conformed_rules: DataFrame) -> DataFrame:
+    """Atoms with the rules of their make, model and year; version texts are read before the join."""
+    read = atoms.withColumn("atom_tokens", version_tokens("version"))
+    return read.join(rule_keys(conformed_rules), ["make", "model", "year"])
+
+
+def _version_ok() -> Column:
     return version_matches(
-        F.col("rule_version"), F.col("rule_tokens"), atom_version, version_tokens(atom_version)
+        F.col("rule_version"), F.col("rule_tokens"), F.col("version"), F.col("atom_tokens")
     )
 
 
@@ -66,11 +72,10 @@ def match_non_pickup(atoms: DataFrame, conformed_rules: DataFrame) -> DataFrame:
 
     Atoms need make, model, year, body and version. A rule with no bodies captures every body.
     """
-    keys = rule_keys(non_pickup_rules(conformed_rules))
-    joined = atoms.join(keys, ["make", "model", "year"], "inner")
+    joined = _by_model_and_year(atoms, non_pickup_rules(conformed_rules))
     body_ok = (F.size("bodies") == 0) | F.array_contains("bodies", F.col("body"))
-    return joined.filter(body_ok & _version_ok(F.col("version"))).drop(
-        "rule_version", "rule_tokens", "bodies", "cabs", "rule_bed"
+    return joined.filter(body_ok & _version_ok()).drop(
+        "rule_version", "rule_tokens", "atom_tokens", "bodies", "cabs", "rule_bed"
     )
 
 
@@ -81,8 +86,14 @@ def match_pickup(atoms: DataFrame, conformed_rules: DataFrame, strict: bool) ->
     blank matching only a blank. Audit: a blank atom cab or bed matches any rule, rules with a
     blank size count, and a blank body on either side, or atom body '*', matches any body.
     """
-    keys = rule_keys(pickup_rules(conformed_rules, with_blank_size=not strict))
-    joined = atoms.join(keys, ["make", "model", "year"], "inner")
+    return match_cabs_and_beds(
+        atoms, pickup_rules(conformed_rules, with_blank_size=not strict), strict
+    )
+
+
+def match_cabs_and_beds(atoms: DataFrame, conformed_rules: DataFrame, strict: bool) -> DataFrame:
+    """``match_pickup`` for rules known to be pickup rules, even with a blank cab and bed."""
+    joined = _by_model_and_year(atoms, conformed_rules)
     cab, bed = F.col("cab"), F.col("bed")
     if strict:
         cab_ok = F.array_contains("cabs", cab) | ((cab == F.lit("")) & (F.size("cabs") == 0))
@@ -99,8 +110,8 @@ def match_pickup(atoms: DataFrame, conformed_rules: DataFrame, strict: bool) ->
             | F.array_contains("bodies", body)
         )
         cond = cab_ok & bed_ok & body_ok
-    return joined.filter(cond & _version_ok(F.col("version"))).drop(
-        "rule_version", "rule_tokens", "bodies", "cabs", "rule_bed"
+    return joined.filter(cond & _version_ok()).drop(
+        "rule_version", "rule_tokens", "atom_tokens", "bodies", "cabs", "rule_bed"
     )
 
 

@@ -8,7 +8,6 @@ exactly one rule of its own size; it runs per (make, family) on executors.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from rangefit.functions.text import format_number, natural_sorted, to_number, tr
 from rangefit.functions.versions import has_base, version_tokens
 from rangefit.operators import greedy
 from rangefit.operators.families import with_family
-from rangefit.session import written
 from rangefit.vocab import NON_PICKUP, PICKUP
 
 
@@ -411,198 +409,3 @@ def merge_log(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("row_type") == F.lit("log")).withColumn(
         "stage", F.lit("pairwise")
     ).select(*LOG_COLUMNS)
-
-
-#: Rules of a family whose pairs one task judges; a larger family is shared out.
-LEFT_RULES_PER_TASK = 100
-
-_SIDE = ["car", "model", "version", "cab", "bed"]
-PAIR_VERDICT_SCHEMA = ", ".join(
-    ["make string", "family string", "size string"]
-    + [f"left_{c} string" for c in _SIDE] + ["left_start int"]
-    + [f"right_{c} string" for c in _SIDE] + ["right_start int", "result string", "reason string"]
-)
-
-
-def _judge_pickup_pairs(key, rules_pdf: pd.DataFrame, atoms_pdf: pd.DataFrame) -> pd.DataFrame:
-    make, family, share = key
-    rules, atoms, positions = _family_of(rules_pdf, atoms_pdf, pickup=True)
-    rules.sort(key=lambda r: (r.start, r.end, r.version, r.cab, r.bed, r.size, r.car, r.model))
-    # the first failing fact gives the reason, so facts are kept in the order they are checked
-    order = atoms.df.sort_values(["model", "year", "size", "cab", "bed", "version"]).index.to_numpy()
-    sizes = atoms.size[order]
-    own = {size: sizes == size for size in {r.size for r in rules}}
-    captured = [atoms.captured(r)[order].astype(np.int32) for r in rules]
-    hits = np.sum(captured, axis=0)
-    right_hits = np.sum([c * own[r.size] for c, r in zip(captured, rules, strict=True)], axis=0)
-    out = []
-    for i in range(int(share), len(rules), int(rules_pdf["shares"].iloc[0])):
-        left = rules[i]
-        for j in range(i + 1, len(rules)):
-            right = rules[j]
-            if right.size != left.size:
-                continue
-            merged = greedy.merge_pair(left, right, make, positions, True, atoms.lexicon)
-            change = atoms.captured(merged)[order] - captured[i] - captured[j]
-            now = hits + change
-            bad = (now != 1) | (right_hits + change * own[left.size] != 1)
-            reason = ""
-            if bad.any():
-                n = now[np.argmax(bad)]
-                reason = "multi_hit" if n > 1 else "wrong_size" if n else "no_hit"
-            sides = [x for r in (left, right) for x in (r.car, r.model, r.version, r.cab, r.bed, r.start)]
-            out.append((make, family, left.size, *sides, "fallback" if reason else "success", reason))
-    return pd.DataFrame(out, columns=[c.split()[0] for c in PAIR_VERDICT_SCHEMA.split(", ")])
-
-
-def validate_pickup_pairs(rules: DataFrame, atoms: DataFrame, families: DataFrame) -> DataFrame:
-    """Per pair of equal-size lossless pickup rules of a family: may their merge replace them?
-
-    It may if every fact of the family then meets exactly one rule, of its own size; otherwise the
-    first fact that doesn't gives the reason. A large family's pairs are shared out over tasks, each
-    of which gets the family's rules and facts, far fewer than its pairs.
-    """
-    family = ["make", "family"]
-    rules = with_family(rules, families).select(
-        *family, "position", *_SIDE, F.lit("").alias("body"), "size", "year_start", "year_end", *_parsed_texts()
-    )
-    sizes = rules.groupBy(*family).agg(F.ceil(F.count(F.lit(1)) / LEFT_RULES_PER_TASK).cast("int").alias("shares"))
-    shares = written(sizes, "family-shares")
-    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
-    facts = atoms.select("make", "model", "year", "version", "cab", "bed", "size").distinct()
-    facts = with_family(facts, families).select(
-        *family, "model", "year", F.lit("").alias("body"), "version", "cab", "bed", "size", *_parsed_texts()
-    )
-    key = [*family, "share"]
-    tasks = family_partitions(rules.sparkSession)
-
-    def shared_out(rows: DataFrame) -> DataFrame:
-        rows = rows.join(shares, family).select("*", share)
-        # both sides hold the same tables' columns: new names keep them apart
-        return rows.select(*[F.col(c).alias(c) for c in rows.columns]).repartition(tasks, *key)
-
-    judged = shared_out(rules).groupBy(*key).cogroup(shared_out(facts).groupBy(*key))
-    return judged.applyInPandas(_judge_pickup_pairs, PAIR_VERDICT_SCHEMA)
-
-
-CANDIDATE_KEY = [
-    "make", "family", "size", "left_model", "left_body", "left_version", "left_start",
-    "right_model", "right_body", "right_version", "right_start",
-]
-_ATOM = ["make", "model", "year", "body", "version", "size"]
-
-
-def _as_rule_table(df: DataFrame, rule_id, models, years, version, bodies, size) -> DataFrame:
-    """Rules in the conformed layout the matchers take (no cabs, blank bed)."""
-    return df.select(
-        rule_id.alias("rule_id"),
-        F.col("make"),
-        models.alias("models"),
-        years.alias("years"),
-        version.alias("version"),
-        bodies.alias("bodies"),
-        F.array().cast("array<string>").alias("cabs"),
-        F.lit("").alias("bed"),
-        size.alias("size"),
-    )
-
-
-def validate_candidates(candidates: DataFrame, rules: DataFrame, atoms: DataFrame) -> DataFrame:
-    """Verdict per non-pickup merge candidate against the lossless rule set.
-
-    With the pair replaced by its merge, every atom the merge or either input captures must
-    hit exactly one rule, of its own size. Hit counts per atom are computed once for the
-    whole rule set; a candidate only adjusts them on the atoms its three rules capture, so the
-    check is a few equi-joins and one aggregation per candidate, all on Spark.
-    """
-    from rangefit.operators.match import match_non_pickup
-
-    rule_key = ["make", "model", "body", "version", "size", "year_start"]
-    rid = F.xxhash64(*rule_key)
-    lossless = _as_rule_table(
-        rules,
-        rid,
-        F.array("model"),
-        F.sequence("year_start", "year_end"),
-        F.col("version"),
-        F.filter(F.array("body"), lambda b: b != F.lit("")),
-        F.col("size"),
-    )
-    atoms = atoms.select(*_ATOM).distinct()
-    base_pairs = match_non_pickup(atoms, lossless).select(*_ATOM, "rule_id", "rule_size")
-    base = base_pairs.groupBy(*_ATOM).agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(F.col("rule_size") == F.col("size")).alias("same"),
-    )
-    cid = F.xxhash64(*CANDIDATE_KEY)
-    cands = candidates.withColumn("cand_id", cid)
-    merged_rules = _as_rule_table(
-        cands,
-        F.col("cand_id"),
-        F.array_distinct(F.concat(F.array(F.array_join("models", "/")), F.col("models"))),
-        F.sequence("year_start", "year_end"),
-        F.col("version"),
-        F.col("bodies"),
-        F.col("size"),
-    )
-    by_merge = match_non_pickup(atoms, merged_rules).select(
-        F.col("rule_id").alias("cand_id"), *_ATOM, F.lit(1).alias("m"), F.lit(0).alias("lr")
-    )
-    side_ids = []
-    for side in ("left", "right"):
-        side_ids.append(
-            cands.select(
-                "cand_id",
-                F.xxhash64(
-                    "make", f"{side}_model", f"{side}_body", f"{side}_version", "size", f"{side}_start"
-                ).alias("rule_id"),
-            )
-        )
-    sides = side_ids[0].unionByName(side_ids[1])
-    by_inputs = sides.join(base_pairs, "rule_id").select(
-        "cand_id", *_ATOM, F.lit(0).alias("m"), F.lit(1).alias("lr")
-    )
-    touched = (
-        by_merge.unionByName(by_inputs)
-        .groupBy("cand_id", *_ATOM)
-        .agg(F.max("m").alias("m"), F.sum("lr").alias("lr"))
-        .join(base, _ATOM, "left")
-        .join(cands.select("cand_id", F.col("size").alias("cand_size")), "cand_id")
-    )
-    new_hits = F.coalesce("hits", F.lit(0)) - F.col("lr") + F.col("m")
-    own = (F.col("size") == F.col("cand_size")).cast("long")
-    new_same = F.coalesce("same", F.lit(0)) - (F.col("lr") - F.col("m")) * own
-    judged = touched.select(
-        "cand_id",
-        "m",
-        F.when(new_hits > 1, F.lit("multi_hit"))
-        .when(new_hits == 0, F.lit("no_hit"))
-        .when(new_same != 1, F.lit("wrong_size"))
-        .alias("reason"),
-        F.struct("model", "year", "body", "version", "size").alias("atom"),
-    )
-    per_cand = judged.groupBy("cand_id").agg(
-        F.max("m").alias("in_scope"),
-        F.min(F.when(F.col("reason").isNotNull(), F.struct("atom", "reason"))).alias("first"),
-    )
-    out = cands.join(per_cand, "cand_id", "left")
-    reason = (
-        F.when(F.coalesce(F.col("in_scope"), F.lit(0)) == 0, F.lit("empty_scope"))
-        .when(F.col("first").isNotNull(), F.col("first.reason"))
-        .otherwise(F.lit(""))
-    )
-    return out.select(
-        *CANDIDATE_KEY,
-        "year_start",
-        "year_end",
-        "models",
-        "bodies",
-        "version",
-        F.when(reason == F.lit(""), F.lit("success")).otherwise(F.lit("fallback")).alias("result"),
-        reason.alias("reason"),
-        F.col("first.atom.model").alias("atom_model"),
-        F.col("first.atom.year").alias("atom_year"),
-        F.col("first.atom.body").alias("atom_body"),
-        F.col("first.atom.version").alias("atom_version"),
-        F.col("first.atom.size").alias("atom_size"),
-    )
