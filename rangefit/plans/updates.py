@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangefit.operators import conform, expand, families, runs
@@ -20,6 +20,7 @@ from rangefit.plans.sheet import family_dimension, sized_rows
 from rangefit.session import cut_lineage, new_table_path, written
 from rangefit.sources.releases import default_folder, new_release
 from rangefit.sources.tables import read_table
+from rangefit.streaming.updates import update_atoms
 from rangefit.vocab import PICKUP
 
 VEHICLE_KEY = ["kind", "make", "model", "years", "body", "version", "cab", "bed", "car"]
@@ -211,3 +212,37 @@ def size_history(update_atoms: DataFrame) -> DataFrame:
         ).cast("int"),
     )
     return numbered.select(*key, "seq", "size", "previous_size", "update_id", "edited_at")
+
+
+def sizes_at_month_ends(lines: DataFrame, year: int) -> DataFrame:
+    """Per month and atom key: the size known by the month's end, and the one edited by then.
+
+    ``lines`` are the atoms of add-batch lines with their times in UTC. Of the lines received (or
+    edited) before the end, the latest edit wins. One aggregation that Spark combines before the
+    shuffle finds all winners, so a key edited very often never gathers its edits.
+    """
+    ends = [F.to_timestamp(F.lit(f"{year + m // 12}-{m % 12 + 1:02}-01 00:00:00+00:00")) for m in range(1, 13)]
+    edit = F.struct("edited_at", "received_at", "update_id", "size")
+
+    def winner(time: str, end: Column) -> Column:
+        return F.max(F.when(F.col(time) < end, edit))["size"]
+
+    months = [
+        F.struct(
+            F.lit(f"{year}-{m:02}").alias("month"),
+            winner("received_at", end).alias("known_size"),
+            winner("edited_at", end).alias("edited_size"),
+        )
+        for m, end in enumerate(ends, 1)
+    ]
+    key = ATOM_KEY[:-1]
+    found = lines.groupBy(*key).agg(F.array(*months).alias("months"))
+    found = found.select(*key, F.inline("months"))
+    return found.where("known_size is not null or edited_size is not null").select(
+        "month", *key, "known_size", "edited_size"
+    )
+
+
+def month_end_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every updated fact at each month end of 2026, as known then and as edited by then."""
+    return sizes_at_month_ends(update_atoms(read_table(spark, root, "size_updates")), 2026)
