@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rangefit.llm.dom import Page, read_page
 from rangefit.llm.practice_pages import AROUND, MARK, practice_page
+from rangefit.llm.sampling import few_texts
 from rangefit.llm.trees import BoostedTrees, fit_trees
 
 #: Pages whose sentences fill the practice pages.
@@ -157,14 +158,7 @@ def fit_extractor(samples: list[str], pages: int = PRACTICE_PAGES, seed: int = 5
 
 def train_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Extractor:
     """Fit on sentences of ``sample`` pages, chosen by a hash of their text."""
-    rows = (
-        pages.where("html IS NOT NULL")
-        .select("html")
-        .orderBy(F.xxhash64("html"))
-        .limit(sample)
-        .collect()
-    )
-    return fit_extractor([r["html"] for r in rows])
+    return fit_extractor(few_texts(pages, "html", sample))
 
 
 def extract_main_text(pages: DataFrame, extractor: Extractor | None = None) -> DataFrame:

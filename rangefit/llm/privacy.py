@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangefit.llm.patterns import KINDS, card_shaped, find_patterns, write_spans
+from rangefit.llm.sampling import few_texts
 from rangefit.llm.tagger import Tagger
 
 #: Texts whose spans the tagger learns from.
@@ -35,6 +36,7 @@ HIDDEN = 16
 WINDOWS_SEEN = 48_000
 #: Made-up values that training shows after a secret's name and after a harmless one.
 NAMED_VALUES = 2_500
+#: Shorter spans are not added: a few characters alone tell too little.
 SHORTEST = 6
 
 #: What the tagger tells apart, and the kinds under which its spans are reported.
@@ -228,9 +230,7 @@ def all_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list, list]
 def train_on_documents(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Tagger | None:
     """Fit on ``sample`` texts with digits, an @ or a secret's name, chosen by a hash of the text."""
     telling = "[0-9@]|(?i:" + "|".join(_SECRET_NAMES) + ")"
-    texts = docs.where(F.col("text").rlike(telling)).select("text")
-    rows = texts.orderBy(F.xxhash64("text")).limit(sample).collect()
-    return train_tagger([r["text"] for r in rows])
+    return train_tagger(few_texts(docs, "text", sample, F.col("text").rlike(telling)))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:

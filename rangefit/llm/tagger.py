@@ -20,27 +20,22 @@ def _step(x: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return np.log(np.exp(x - top) @ moves) + top
 
 
-def _may_hold_tags(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Whether a window's best path may leave tag 0.
+def _best_path(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Viterbi over (time, tag, window); ``scores`` are used up.
 
-    A stretch of other tags gains at most its best scores and moves over those of tag 0. Where no
-    stretch can gain anything, the path that stays at tag 0 is the best one.
+    Spans of each kind begin with an odd tag and go on with the even one after it, which only those
+    two may precede. Where each best path came from is worked out only on the way back.
     """
-    moves = moves - moves[0, 0]
-    within = moves[1:, 1:].max()
-    around = max(moves[0, 1:].max(), (first[1:] - first[0]).max()) + max(moves[1:, 0].max(), 0) - within
-    gains = scores[:, :, 1:].max(2) - scores[:, :, 0] + within
-    sums = np.cumsum(gains, 0, dtype=np.float64)
-    lows = np.minimum.accumulate(np.vstack([np.zeros_like(sums[:1]), sums[:-1]]), 0)
-    return (sums - lows).max(0) + around > -1e-3
-
-
-def _best_path(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Viterbi; where each best path came from is worked out only on the way back."""
-    best = np.ascontiguousarray(scores.transpose(0, 2, 1))  # time, tag, window
+    best, moves = scores, moves.astype(scores.dtype)
     best[0] += first[:, None]
+    anywhere = np.array([0, *range(1, len(moves), 2)])
+    freely = moves[:, anywhere, None]
+    inside = np.arange(2, len(moves), 2)
+    begun, gone_on = moves[inside - 1, inside, None], moves[inside, inside, None]
     for t in range(1, len(best)):
-        best[t] += (best[t - 1][:, None] + moves[:, :, None]).max(0)
+        before = best[t - 1]
+        best[t, anywhere] += (before[:, None] + freely).max(0)
+        best[t, 2::2] += np.maximum(before[1::2] + begun, before[2::2] + gone_on)
     tags = np.empty((len(best), best.shape[2]), np.int8)
     tags[-1] = best[-1].argmax(0)
     for t in range(len(best) - 1, 0, -1):
@@ -98,7 +93,7 @@ class Tagger:
         return states @ self.weights["out"] + self.weights["bias"], states
 
     def _quick_scores(self, symbols: np.ndarray) -> np.ndarray:
-        """Tag scores as ``scores`` gives them, worked out in place and without a trace.
+        """Tag scores as ``scores`` gives them, but by (time, tag, window), in place and without a trace.
 
         Units come before windows, so each gate is one block of memory, and as a sigmoid is a
         halved tanh, one call serves all gates.
@@ -129,18 +124,14 @@ class Tagger:
                 np.tanh(g, out=g)
                 np.multiply(z[2 * size : 3 * size], g, out=h)
                 total[t] += out @ h
-        return total.transpose(0, 2, 1)
+        return total
 
     def decode(self, symbols: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         """The best tag sequence per window (Viterbi) among the ``allowed`` moves."""
         scores = self._quick_scores(symbols)
         moves = np.where(allowed, self.weights["moves"], -1e4)
         first = np.where(allowed[0], self.weights["start"], -1e4)
-        tags = np.zeros(symbols.shape, np.int8)
-        rows = np.flatnonzero(_may_hold_tags(scores, moves, first))
-        if len(rows):
-            tags[:, rows] = _best_path(scores[:, rows], moves, first)
-        return tags
+        return _best_path(scores, moves, first)
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, dict]:
         """Mean negative log-likelihood per window, and its gradient."""
