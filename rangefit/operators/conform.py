@@ -212,41 +212,59 @@ def resolve_update_aliases(updates: DataFrame) -> DataFrame:
     ).dropDuplicates(["update_id"])
 
 
+#: The columns of delivered rule and atom tables, and other names they go by, in any case.
+_DELIVERED = {
+    "make": ["make", "brand"],
+    "model": ["model"],
+    "year": ["year"],
+    "version": ["version"],
+    "const": ["const"],
+    "cab": ["cab"],
+    "bed": ["bed", "bed_ft"],
+    "backsize": ["backsize"],
+}
+
+
+def _delivered_cells(table: DataFrame) -> dict[str, Column]:
+    """Each delivered column's cleaned text; '' where the table lacks it."""
+    lower = {c.lower(): c for c in table.columns}
+    found = {name: next((lower[n] for n in names if n in lower), None) for name, names in _DELIVERED.items()}
+    return {name: clean(F.col(f"`{c}`")) if c else F.lit("") for name, c in found.items()}
+
+
+def conform_atom_sheet(atoms: DataFrame) -> DataFrame:
+    """The lines of a delivered atom table(line_no, ...) as atoms; a year that isn't a number is null."""
+    cells = _delivered_cells(atoms)
+    return atoms.select(
+        "line_no",
+        *[cells[c].alias(c) for c in ("make", "model")],
+        cells["year"].try_cast("int").alias("year"),
+        cells["version"].alias("version"),
+        cells["const"].alias("body"),
+        *[cells[c].alias(c) for c in ("cab", "bed")],
+        cells["backsize"].alias("size"),
+    )
+
+
 def conform_rule_sheet(rules: DataFrame) -> DataFrame:
     """An external rule table in auditable form: cleaned text, parsed years, model/body/cab sets.
 
     Accepts BRAND for MAKE and BED_FT for BED in any case; missing columns read as ''.
     """
     lower = {c.lower(): c for c in rules.columns}
-    names = {
-        "make": ["make", "brand"],
-        "model": ["model"],
-        "year": ["year"],
-        "version": ["version"],
-        "const": ["const"],
-        "cab": ["cab"],
-        "bed": ["bed", "bed_ft"],
-        "backsize": ["backsize"],
-    }
-
-    def pick(name: str) -> Column:
-        for n in names[name]:
-            if n in lower:
-                return clean(F.col(f"`{lower[n]}`"))
-        return F.lit("")
-
-    model = pick("model")
+    cells = _delivered_cells(rules)
+    model = cells["model"]
     models = F.array_distinct(
         F.filter(F.concat(F.array(model), split_distinct(model, "/")), lambda m: m != F.lit(""))
     )
     return rules.select(
         F.col(f"`{lower['rule_id']}`").alias("rule_id") if "rule_id" in lower else F.monotonically_increasing_id().alias("rule_id"),
-        pick("make").alias("make"),
+        cells["make"].alias("make"),
         models.alias("models"),
-        year_list(pick("year")).alias("years"),
-        pick("version").alias("version"),
-        split_distinct(pick("const"), "/").alias("bodies"),
-        split_distinct(pick("cab"), "/").alias("cabs"),
-        pick("bed").alias("bed"),
-        pick("backsize").alias("size"),
+        year_list(cells["year"]).alias("years"),
+        cells["version"].alias("version"),
+        split_distinct(cells["const"], "/").alias("bodies"),
+        split_distinct(cells["cab"], "/").alias("cabs"),
+        cells["bed"].alias("bed"),
+        cells["backsize"].alias("size"),
     )

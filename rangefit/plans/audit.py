@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rangefit.functions.text import clean
 from rangefit.operators import match
+from rangefit.operators.conform import conform_atom_sheet
 from rangefit.operators.conform import conform_rule_sheet as conform_rules
 from rangefit.operators.runs import lossless_non_pickup_rules, rule_year_cuts, split_runs_at_bounds
 from rangefit.operators import expand
@@ -20,7 +21,7 @@ from rangefit.plans.sheet import atom_order, atoms_with_kind, delivered_atoms, s
 from rangefit.session import written
 from rangefit.sources.releases import default_folder, new_release
 from rangefit.sources.sinks import write_tsv
-from rangefit.sources.tables import read_table
+from rangefit.sources.tables import read_sheet_tsv, read_table
 from rangefit.vocab import NON_PICKUP, PICKUP
 
 NON_PICKUP_ATOM = ["make", "model", "year", "body", "version", "size"]
@@ -97,6 +98,14 @@ def _is_pickup_line() -> F.Column:
     return (F.col("cab") != F.lit("")) | (F.col("bed") != F.lit(""))
 
 
+def _verdicts_of_both_classes(atoms: DataFrame, rules: DataFrame) -> DataFrame:
+    """The hits of each distinct atom; one with a cab or bed is matched as a pickup."""
+    distinct = atoms.select(*match.AUDIT_ATOM_KEY).distinct()
+    return match.atom_verdicts(distinct.filter(~_is_pickup_line()), rules, pickup=False).unionByName(
+        match.atom_verdicts(distinct.filter(_is_pickup_line()), rules, pickup=True)
+    )
+
+
 def judged_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every atom line of the delivered atom table with its audit verdict and line number.
 
@@ -106,10 +115,7 @@ def judged_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     rules = conformed_rules(spark, root)
     atoms = atoms_with_kind(spark, root)
-    distinct = atoms.select(*match.AUDIT_ATOM_KEY).distinct()
-    verdicts = match.atom_verdicts(distinct.filter(~_is_pickup_line()), rules, pickup=False).unionByName(
-        match.atom_verdicts(distinct.filter(_is_pickup_line()), rules, pickup=True)
-    )
+    verdicts = _verdicts_of_both_classes(atoms, rules)
     return with_line_numbers(match.with_verdicts(atoms, verdicts), atom_order())
 
 
@@ -199,3 +205,21 @@ def audit_rule_sheets(spark: SparkSession, root: str) -> DataFrame:
     with new_release(spark, default_folder(spark, root, "check")) as folder:
         write_tsv(checked, f"{folder}/check")
     return checked
+
+
+def audit_files(
+    spark: SparkSession, atoms_path: str, rules_path: str, out: str, encoding: str = "utf-8"
+) -> DataFrame:
+    """Check a delivered atom file against a rule file, and write the check file under ``out``.
+
+    Both are headered tab-separated text; a folder of such files counts as one. Returns per line of
+    the atom file its verdict and the lines of the rules that capture it, by their number in the rule file.
+    """
+    sheets = [read_sheet_tsv(spark, path, encoding, line_numbers=True) for path in (atoms_path, rules_path)]
+    atoms = conform_atom_sheet(sheets[0])
+    rules = written(conform_rules(sheets[1].withColumnRenamed("line_no", "rule_id")), "conformed-rules")
+    checked = written(match.with_verdicts(atoms, _verdicts_of_both_classes(atoms, rules)), "checked-lines")
+    checked = checked.withColumnRenamed("rule_ids", "rule_lines")
+    with new_release(spark, out) as folder:
+        write_audit(checked, f"{folder}/check")
+    return checked.select("line_no", "hits", "verdict", "rule_lines")
