@@ -8,11 +8,13 @@ local search that moves and exchanges pieces between underfull sequences.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,120 +61,125 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECE_SCHEMA)
 
 
-class _Bins:
-    """Sequences being filled, found by their free space."""
+def fewest_sequences(sizes: np.ndarray, limit: int) -> int:
+    """Sequences that any packing needs.
 
-    def __init__(self, limit: int):
-        self.limit = limit
-        self.items: list[list[int]] = []
-        self.free: list[int] = []
-        self.by_free: dict[int, set[int]] = defaultdict(set)
-        self.mask = 0  # bit f is set while some bin has f free
-
-    def _file(self, b: int) -> None:
-        f = self.free[b]
-        self.by_free[f].add(b)
-        self.mask |= 1 << f
-
-    def _unfile(self, b: int) -> None:
-        f = self.free[b]
-        self.by_free[f].discard(b)
-        if not self.by_free[f]:
-            self.mask &= ~(1 << f)
-
-    def tightest(self, size: int) -> int | None:
-        """The least free space of at least ``size``, or None."""
-        rest = self.mask >> size
-        return size + (rest & -rest).bit_length() - 1 if rest else None
-
-    def place(self, size: int) -> None:
-        f = self.tightest(size)
-        if f is None:
-            self.items.append([])
-            self.free.append(self.limit)
-            b = len(self.items) - 1
-        else:
-            b = min(self.by_free[f])
-            self._unfile(b)
-        self.items[b].append(size)
-        self.free[b] -= size
-        self._file(b)
-
-    def exchange(self, b: int, out: list[int], other: int, back: list[int]) -> None:
-        """Move the pieces ``out`` from bin b to the other bin, and ``back`` the other way."""
-        self._unfile(b)
-        self._unfile(other)
-        for size in out:
-            self.items[b].remove(size)
-        for size in back:
-            self.items[other].remove(size)
-        self.items[b] += back
-        self.items[other] += out
-        change = sum(out) - sum(back)
-        self.free[b] += change
-        self.free[other] -= change
-        self._file(b)
-        self._file(other)
-
-
-def _improve(bins: _Bins, b: int, others: list[int]) -> bool:
-    """One step that takes tokens out of bin b and into a fuller one, raising the squared fill.
-
-    A move is tried first, then one piece for one, then two pieces for one.
+    For every k up to half a sequence: pieces of more than half need one each. What these leave free,
+    unless it is less than k, may take the pieces of k to half a sequence; the rest needs more.
     """
-    mine = sorted(set(bins.items[b]), reverse=True)
-    for size in mine:
-        f = bins.tightest(size)
-        while f is not None and f < bins.free[b]:
-            target = next((o for o in bins.by_free[f] if o != b), None)
-            if target is not None:
-                bins.exchange(b, [size], target, [])
-                return True
-            f = bins.tightest(f + 1)
-    for other in others:
-        free = bins.free[other]
-        if other == b or not free or free > bins.free[b]:
-            continue
-        theirs = sorted(set(bins.items[other]), reverse=True)
-        best: tuple[int, list[int], list[int]] = (0, [], [])
-        for back in theirs:
-            for i, size in enumerate(mine):
-                if best[0] < size - back <= free:
-                    best = (size - back, [size], [back])
-                for second in mine[i:]:
-                    gain = size + second - back
-                    twice = size != second or bins.items[b].count(size) > 1
-                    if best[0] < gain <= free and twice:
-                        best = (gain, [size, second], [back])
-        if best[0]:
-            bins.exchange(b, best[1], other, best[2])
-            return True
-    return False
+    number = np.bincount(sizes, minlength=limit + 1)
+    tokens = np.cumsum(number * np.arange(limit + 1))
+    number = np.cumsum(number)
+    half = limit // 2
+    k = np.arange(1, half + 1)
+    room = (number[limit - k] - number[half]) * limit - (tokens[limit - k] - tokens[half])
+    rest = tokens[half] - tokens[k - 1] - room
+    return int(number[-1] - number[half] + max(0, (-(-rest // limit)).max(initial=0)))
+
+
+def _best_fit(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence of each piece and the free space of each sequence, for descending sizes."""
+    home = np.empty(len(sizes), np.int64)
+    free: list[int] = []
+    by_free: dict[int, list[int]] = defaultdict(list)
+    mask = 0  # bit f is set while some sequence has f free
+    for row, size in enumerate(sizes.tolist()):
+        fits = mask >> size
+        if fits:
+            f = size + (fits & -fits).bit_length() - 1
+            b = by_free[f].pop()
+            if not by_free[f]:
+                mask &= ~(1 << f)
+        else:
+            f, b = limit, len(free)
+            free.append(limit)
+        home[row], free[b] = b, f - size
+        by_free[f - size].append(b)
+        mask |= 1 << (f - size)
+    return home, np.array(free, np.int64)
+
+
+class _Search:
+    """Takes pieces out of emptier sequences and into fuller ones, until sequences are empty."""
+
+    def __init__(self, sizes: np.ndarray, home: np.ndarray, free: np.ndarray, limit: int):
+        # every sequence also holds a piece of no size: in exchange for it, pieces just move
+        self.size = np.concatenate([sizes, np.zeros(len(free), np.int64)])
+        self.home = np.concatenate([home, np.arange(len(free))])
+        self.free = free
+        self.limit = limit
+
+    def _pieces(self, b: int) -> np.ndarray:
+        return np.flatnonzero((self.home == b) & (self.size > 0))
+
+    def _exchange(self, b: int, groups: list[tuple[int, ...]]) -> bool:
+        """Put one of the groups of b's pieces in place of one piece of a fuller sequence.
+
+        Of all exchanges the one that moves most tokens is made, so the squared fill rises.
+        """
+        there = self.free[self.home]
+        partners = np.flatnonzero((there > 0) & (there <= self.free[b]) & (self.home != b))
+        there, back = there[partners], self.size[partners]
+        best = (0, 0, (), 0)
+        seen = set()
+        for group in groups:
+            out = int(self.size[list(group)].sum())
+            if out in seen or out <= best[0]:
+                continue
+            seen.add(out)
+            gain = out - back
+            gain[(gain > there) | (gain < 0)] = 0
+            k = int(gain.argmax()) if len(gain) else 0
+            if len(gain) and gain[k] > best[0]:
+                best = (int(gain[k]), k, group, int(partners[k]))
+        gain, _, group, other = best
+        if not gain:
+            return False
+        target = self.home[other]
+        if self.size[other]:
+            self.home[other] = b
+        self.home[list(group)] = target
+        self.free[b] += gain
+        self.free[target] -= gain
+        return True
+
+    def empty(self, b: int) -> bool:
+        """Try to empty a sequence: by single pieces, and where none can go, by two at a time."""
+        while len(own := self._pieces(b)):
+            own = own.tolist()
+            if not self._exchange(b, [(i,) for i in own]):
+                if not self._exchange(b, list(itertools.combinations(own, 2))):
+                    return False
+        self.free[b] = 0
+        return True
+
+    def run(self, spare: int) -> None:
+        """Empty up to ``spare`` sequences, the emptiest first, until none can be emptied."""
+        emptied = True
+        while emptied and spare > 0:
+            emptied = False
+            tried = np.zeros(len(self.free), bool)
+            while spare > 0:
+                waiting = np.where(tried, 0, self.free)
+                b = int(waiting.argmax())
+                if not waiting[b]:
+                    break
+                tried[b] = True
+                if self.empty(b):
+                    emptied = True
+                    spare -= 1
 
 
 def pack_sizes(sizes: list[int], limit: int) -> list[list[int]]:
     """Sizes of at most ``limit``, as lists that each sum to at most ``limit``."""
-    bins = _Bins(limit)
-    for size in sorted(sizes, reverse=True):
-        bins.place(size)
-    least = -(-sum(sizes) // limit)
-    count = len(bins.items)
-    # Empty the emptiest bin again and again, while fewer bins could do and one can be emptied.
-    while count > least:
-        open_bins = sorted((b for b in range(len(bins.items)) if bins.items[b] and bins.free[b]),
-                           key=lambda b: (-bins.free[b], b))
-        if not open_bins:
-            break
-        b = open_bins[0]
-        partners = sorted(open_bins[1:], key=lambda o: (-bins.free[o], o))[:200]
-        while bins.items[b] and _improve(bins, b, partners):
-            pass
-        if bins.items[b]:
-            break
-        bins._unfile(b)
-        bins.free[b] = 0
-        count -= 1
-    return [items for items in bins.items if items]
+    ordered = np.sort(np.array(sizes, np.int64))[::-1]
+    home, free = _best_fit(ordered, limit)
+    search = _Search(ordered, home, free, limit)
+    search.run(len(free) - fewest_sequences(ordered, limit))
+    bins: dict[int, list[int]] = defaultdict(list)
+    for b, size in zip(search.home.tolist(), ordered.tolist(), strict=False):
+        bins[b].append(size)
+    return list(bins.values())
 
 
 def pack_groups(pieces: DataFrame, groups: int, limit: int = SEQUENCE_TOKENS) -> DataFrame:
