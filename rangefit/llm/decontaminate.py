@@ -30,7 +30,7 @@ LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.8
 
 #: Characters of benchmark text in one index. A larger benchmark is indexed in several, each
-#: broadcast by itself and put to all documents.
+#: broadcast by itself and put to all documents. Words weigh the same in all of them.
 INDEX_CHARS = 20_000_000
 
 #: Neighbouring items whose postings share one greatest impact per term.
@@ -71,7 +71,49 @@ class ItemIndex:
     impacts: np.ndarray
 
 
-def build_index(items: list[tuple[int, str]]) -> ItemIndex | None:
+@dataclass
+class WordCounts:
+    """What BM25 knows of the whole benchmark: its items, their mean length, and in how many a word is."""
+
+    items: int
+    mean_length: float
+    words: np.ndarray  # those in more than one item, ascending
+    spread: np.ndarray
+
+    def spread_of(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.ones(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.spread[at], 1)
+
+
+def count_words(benchmark: DataFrame) -> WordCounts:
+    """Count the words of benchmark(item_id, text); only those that items share leave Spark."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [w for w in map(word_hashes, batch["text"]) if len(w)]
+            if found:
+                words, spread = np.unique(np.concatenate([np.unique(w) for w in found]), return_counts=True)
+                yield pd.DataFrame({"word": words.view(np.int64), "items": spread, "length": 0})
+                # the row without a word is about the items themselves
+                total = pd.DataFrame({"word": [None], "items": [len(found)], "length": [sum(map(len, found))]})
+                yield total.astype({"word": "Int64"})
+
+    rows = benchmark.where("item_id is not null and text is not null").select("text")
+    counts = rows.mapInPandas(run, "word long, items long, length long").groupBy("word")
+    counts = counts.agg(F.sum("items").alias("items"), F.sum("length").alias("length"))
+    shared = counts.where("word is null or items > 1").toPandas()
+    total = shared[shared["word"].isna()]
+    shared = shared[shared["word"].notna()]
+    items = int(total["items"].sum())
+    words = shared["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    spread = shared["items"].to_numpy(np.int64)
+    return WordCounts(items, int(total["length"].sum()) / max(1, items), words[order], spread[order])
+
+
+def build_index(items: list[tuple[int, str]], known: WordCounts) -> ItemIndex | None:
     """Index (item_id, text) rows; items without words can't be found. None if none has any."""
     rows = [(i, t, word_hashes(t)) for i, t in items if t and i is not None]
     rows = [r for r in rows if len(r[2])]
@@ -82,9 +124,10 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex | None:
     term = np.concatenate([t for t, _ in found])
     often = np.concatenate([c for _, c in found])
     item = np.repeat(np.arange(len(rows)), [len(t) for t, _ in found])
-    terms, which, spread = np.unique(term, return_inverse=True, return_counts=True)
-    rarity = np.log1p((len(rows) - spread + 0.5) / (spread + 0.5))
-    length = _K1 * (1 - _B + _B * size / size.mean())
+    terms, which = np.unique(term, return_inverse=True)
+    spread = known.spread_of(terms)
+    rarity = np.log1p((known.items - spread + 0.5) / (spread + 0.5))
+    length = _K1 * (1 - _B + _B * size / known.mean_length)
     impact = rarity[which] * often * (_K1 + 1) / (often + length[item])
     impact /= np.bincount(item, impact)[item]
     order = np.lexsort((item, which))
@@ -210,15 +253,16 @@ def leaked_items(
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over the whole benchmark, each of bounded size."""
+    known = count_words(benchmark)
     rows: list[tuple[int, str]] = []
     size = 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         rows.append((row[0], row[1] or ""))
         size += len(rows[-1][1])
         if size >= INDEX_CHARS:
-            yield build_index(rows)
+            yield build_index(rows, known)
             rows, size = [], 0
-    yield build_index(rows)
+    yield build_index(rows, known)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
