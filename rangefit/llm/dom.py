@@ -25,19 +25,22 @@ CLOSES = {
 }
 _CONTAINERS = frozenset("ul ol dl menu table tbody thead tfoot".split())
 
+#: All of a tag after its name, but for its end. A quote opens a value only right after an equals sign; an
+#: apostrophe elsewhere is one, and a value whose quote never closes ends with the tag.
+_ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
 #: A head with all that may stand in one. Its end tag may be missing: the first other tag or text
 #: belongs to the body. An element left open in a head ends with it.
 _HEAD = (
     r"<head(?=[\s/>])[^>]*>(?:\s+|<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(?P<part>script|style|template|noscript|noframes)(?=[\s/>]).*?(?:</(?P=part)\s*>|(?=</head\s*>)|\Z)"
     r"|<title(?=[\s/>]).*?(?:</title\s*>|(?=</head\s*>|<body[\s>])|\Z)"
-    r"""|<(?:meta|link|base|basefont|bgsound)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>"""
+    rf"|<(?:meta|link|base|basefont|bgsound)(?=[\s/>]){_ATTRS}>"
     r"|</(?!(?:head|body|html|br)[\s>])[a-z][^>]*>)*+(?:</head\s*>)?"
 )
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|{_HEAD}|<title(?=[\s/>])[^>]*>[^<]*</title\s*>"
     rf"|<(?P<raw>{HIDDEN})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>{_ATTRS})>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )

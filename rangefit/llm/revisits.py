@@ -58,8 +58,8 @@ def resolve_revisits(records: DataFrame, parts: int | None = None) -> DataFrame:
 
     ``kind`` is 'response' for full responses and 'revisit' for revisits; other kinds are ignored.
     Returns record_id, url (canonical), fetched_at, refers_to, outcome and headers. ``outcome`` is
-    'resolved'; 'changed' if a validator that both have differs; 'unproven' if they have none in
-    common; 'orphan' if there is no earlier response or the revisit has no URL or time. Only
+    'resolved'; 'changed' if the validator that decides differs: the entity tag if both have one, else
+    the time of the last change; 'unproven' if they have none in common; 'orphan' if there is no earlier response or the revisit has no URL or time. Only
     resolved revisits have refers_to and merged headers. Among records of one time, a response
     comes before a revisit, and responses follow their record_id.
     """
