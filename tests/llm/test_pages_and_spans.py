@@ -60,6 +60,12 @@ def test_a_head_ends_where_the_body_begins(head):
         assert [t for t in dom.read_page("<html>" + head + body).texts if t] == ["One."]
 
 
+@pytest.mark.parametrize("tag", ["<img alt=Bob's>", '<img alt="a > b">', "<img alt='x>", "<img title = 'a > b' it's>"])
+def test_quotes_in_tags_neither_swallow_text_nor_show(tag):
+    html = f"<p>One.</p>{tag}<p>Two.</p><p>Three isn&#39;t.</p>"
+    assert [t for t in dom.read_page(html).texts if t] == ["One.", "Two.", "Three isn't."]
+
+
 def test_formulas_are_text():
     html = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>"
     assert [t for t in dom.read_page(html).texts if t] == ["So x=2 holds."]

@@ -91,6 +91,35 @@ def test_local_search_fills_sequences_that_best_fit_leaves_open():
     assert sorted(x for p in packed for x in p) == sorted(sizes) and max(map(sum, packed)) <= 40
 
 
+def test_search_goes_on_past_sequences_that_cannot_be_emptied():
+    pick = random.Random(5)
+    # pieces of more than half can't leave their sequences; hundreds of the others stay open at first
+    sizes = [pick.randint(400, 1200) for _ in range(1500)]
+    ordered = np.array(sorted(sizes, reverse=True))
+    first = packing._best_fit(ordered, 2048)[1]
+    packed = packing.pack_sizes(sizes, 2048)
+    assert sorted(x for p in packed for x in p) == sorted(sizes) and max(map(sum, packed)) <= 2048
+    least = packing.fewest_sequences(ordered, 2048)
+    assert (first > 0).sum() > 200 and least <= len(packed) < len(first) - (len(first) - least) / 2
+
+
+def test_the_bound_on_sequences_never_exceeds_the_best_packing():
+    def best(left: list[int], free: tuple[int, ...]) -> int:
+        if not left:
+            return len(free)
+        size, *rest = left
+        tries = [best(rest, (*free, 10 - size))]
+        for k in {f: k for k, f in enumerate(free) if f >= size}.values():
+            tries.append(best(rest, (*free[:k], free[k] - size, *free[k + 1 :])))
+        return min(tries)
+
+    pick = random.Random(6)
+    for _ in range(150):
+        sizes = sorted((pick.randint(1, 10) for _ in range(pick.randint(1, 7))), reverse=True)
+        fewest = best(sizes, ())
+        assert packing.fewest_sequences(np.array(sizes), 10) <= fewest <= len(packing.pack_sizes(sizes, 10))
+
+
 def test_quality_model_tells_held_out_texts_apart(spark, odd):
     def sample(seed: int) -> tuple[str, bool]:
         text = words(seed, 40)
@@ -221,9 +250,28 @@ def test_benchmark_items_are_found_whole_and_only_then(spark):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_finds_do_not_depend_on_how_the_benchmark_is_cut(spark, monkeypatch):
+    items = [(k, words(k % 7, 12) + " " + words(800 + k, 12)) for k in range(40)]
+    altered = [(k, " ".join(w for i, w in enumerate(t.split()) if i % 11 != k % 11)) for k, t in items]
+    docs = table(spark, [*altered, *((100 + k, t) for k, t in items)])
+    bench = spark.createDataFrame(items, "item_id long, text string")
+
+    def found() -> list[tuple]:
+        rows = decontaminate.find_leaks(docs, bench).collect()
+        return sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in rows)
+
+    whole = found()
+    assert {(100 + k, k) for k, _ in items} <= {r[:2] for r in whole}
+    monkeypatch.setattr(decontaminate, "INDEX_CHARS", 2000)
+    assert found() == whole
+
+
 def test_retrieval_equals_scoring_every_item():
     items = [(k, words(k, 25)) for k in range(90)]
-    index = decontaminate.build_index(items)
+    often = Counter(w for _, t in items for w in set(word_hashes(t).tolist()))
+    shared = np.array(sorted(often), np.uint64)
+    counts = decontaminate.WordCounts(90, 25, shared, np.array([often[w] for w in shared.tolist()]))
+    index = decontaminate.build_index(items, counts)
     pick = random.Random(3)
     for least in (0.2, 0.4, 0.7) * 10:
         terms = np.array(sorted(pick.sample(range(len(index.terms)), 20)))
