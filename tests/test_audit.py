@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -96,3 +97,25 @@ def test_audit_matches_direct_evaluation(spark, data_root):
 def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
     root = os.path.join(data_root, folder)
     assert_same(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        audit.atoms_in_rule_scope,
+    ],
+)
+def test_rules_by_model_and_year_are_never_broadcast(spark, tmp_path, job):
+    """Few bytes of rules name many models and years, which don't fit on one machine."""
+    rules = "(0L, 'a.tsv', '', '', 'Aro', 'M1/M2', '1990-2020', '', '', '', '', 'S1')"
+    columns = "rule_id, sheet, kind, car, make, model, year, version, const, cab, bed, backsize"
+    spark.sql(f"SELECT * FROM VALUES {rules} AS t({columns})").write.parquet(f"{tmp_path}/rule_sheets.parquet")
+    cells = ["car", "make", "model", "start_year", "years", "body", "version", "category", "cab", "bed_ft"]
+    row = {c: "" for c in cells} | {"make": "Aro", "model": "M1", "years": "1990-2020"}
+    row |= {"final_size": "S1", "matched_size": "", "src_file": "a.tsv"}
+    sheet_rows = spark.createDataFrame([row]).selectExpr("0L AS row_id", "2L AS line_no", "*")
+    sheet_rows.write.parquet(f"{tmp_path}/size_rows.parquet")
+    result = job(spark, str(tmp_path))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[make#\d+, model#\d+, year#", plan)
+    assert result.count() > 0
