@@ -105,6 +105,7 @@ def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
         audit.atoms_in_rule_scope,
         audit.audit_non_pickup_rules,
         audit.audit_verdict_summary,
+        audit.match_non_pickup_atoms,
     ],
 )
 def test_rules_by_model_and_year_are_never_broadcast(spark, tmp_path, job):
