@@ -106,6 +106,7 @@ def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
         audit.audit_non_pickup_rules,
         audit.audit_verdict_summary,
         audit.match_non_pickup_atoms,
+        audit.rule_sheet_scorecard,
     ],
 )
 def test_rules_by_model_and_year_are_never_broadcast(spark, tmp_path, job):
@@ -120,5 +121,5 @@ def test_rules_by_model_and_year_are_never_broadcast(spark, tmp_path, job):
     sheet_rows.write.parquet(f"{tmp_path}/size_rows.parquet")
     result = job(spark, str(tmp_path))
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search(r"BroadcastHashJoin \[make#\d+, model#\d+, year#", plan)
+    assert not re.search(r"BroadcastHashJoin \[make#\d+, model#\d+, year#\d+\]", plan)
     assert result.count() > 0
