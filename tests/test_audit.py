@@ -107,6 +107,7 @@ def test_rule_sheet_jobs_match_sql(spark, data_root, folder, job, sql):
         audit.audit_verdict_summary,
         audit.match_non_pickup_atoms,
         audit.rule_sheet_scorecard,
+        audit.audit_rule_sheets,
     ],
 )
 def test_rules_by_model_and_year_are_never_broadcast(spark, tmp_path, job):
