@@ -124,3 +124,9 @@ def test_rules_by_model_and_year_are_never_broadcast(spark, tmp_path, job):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastHashJoin \[make#\d+, model#\d+, year#\d+\]", plan)
     assert result.count() > 0
+
+
+def test_overlaps_pair_the_rules_of_a_set_without_a_join(spark, data_root):
+    """A set is paired within its own row; joining sets to themselves gathered them on one machine."""
+    pairs = audit.rule_sheet_overlaps(spark, os.path.join(data_root, "sf0.001"))
+    assert "Join [hits#" not in pairs._jdf.queryExecution().executedPlan().toString()
