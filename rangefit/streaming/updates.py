@@ -82,10 +82,14 @@ def _paths(spark: SparkSession, source: str, job: str) -> tuple[str, str]:
     return f"{root}/checkpoint", f"{root}/table"
 
 
-def read_updates_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The add-batch folder (or file pattern) as a file stream, one new file per trigger."""
+def read_updates_stream(spark: SparkSession, source: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """The add-batch folder (or file pattern) as a file stream.
+
+    A trigger takes all waiting files up to a total size. Each trigger writes state for every
+    partition, so a backlog of many small files would cost far more than its lines.
+    """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(source)
 
 

@@ -78,6 +78,17 @@ def test_lines_that_land_last_count_however_old_they_are(spark, data_root, tmp_p
     assert sizes.count() == every.select("kind", "make", "model", "year", "version", "body", "cab", "bed").distinct().count()
 
 
+def test_small_files_that_wait_are_read_together(spark, tmp_path):
+    for day in range(1, 4):
+        line = f"SELECT {day}L AS update_id, 'add-{day}.tsv' AS src_file, TIMESTAMP '2026-01-0{day}' AS edited_at"
+        spark.sql(line).withColumn("received_at", F.col("edited_at")).coalesce(1).write.parquet(f"{tmp_path}/in/{day}")
+    stream = streams.read_updates_stream(spark, f"{tmp_path}/in/*")
+    query = streams.late_lines_query(stream, f"{tmp_path}/progress", f"{tmp_path}/lines")
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [3]
+    assert streams.late_lines(spark.read.parquet(f"{tmp_path}/lines")).count() == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_streamed_verdicts_equal_those_of_the_matchers(spark, data_root, folder):
     root = os.path.join(data_root, folder)
