@@ -89,6 +89,16 @@ def test_small_files_that_wait_are_read_together(spark, tmp_path):
     assert streams.late_lines(spark.read.parquet(f"{tmp_path}/lines")).count() == 3
 
 
+@pytest.mark.parametrize("start", [streams.atoms_query])
+def test_a_backlog_of_files_takes_one_trigger(spark, data_root, tmp_path, start):
+    updates = read_table(spark, os.path.join(data_root, "sf0.001"), "size_updates").limit(30)
+    for part in range(3):
+        _land(updates, f"{tmp_path}/in", str(part), f"update_id % 3 = {part}")
+    query = start(streams.read_updates_stream(spark, f"{tmp_path}/in/*"), f"{tmp_path}/progress", f"{tmp_path}/out")
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [30]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_streamed_verdicts_equal_those_of_the_matchers(spark, data_root, folder):
     root = os.path.join(data_root, folder)
