@@ -89,7 +89,7 @@ def test_small_files_that_wait_are_read_together(spark, tmp_path):
     assert streams.late_lines(spark.read.parquet(f"{tmp_path}/lines")).count() == 3
 
 
-@pytest.mark.parametrize("start", [streams.atoms_query])
+@pytest.mark.parametrize("start", [streams.atoms_query, streams.latest_sizes_query])
 def test_a_backlog_of_files_takes_one_trigger(spark, data_root, tmp_path, start):
     updates = read_table(spark, os.path.join(data_root, "sf0.001"), "size_updates").limit(30)
     for part in range(3):
