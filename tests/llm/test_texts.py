@@ -266,6 +266,15 @@ def test_finds_do_not_depend_on_how_the_benchmark_is_cut(spark, monkeypatch):
     assert found() == whole
 
 
+def test_words_of_a_benchmark_are_counted_under_their_own_hashes(spark):
+    texts = [words(3, 12) + " " + words(40 + k, 12) for k in range(5)]
+    bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    often = Counter(w for t in texts for w in set(word_hashes(t).tolist()))
+    counts = decontaminate.count_words(bench)
+    assert (counts.items, counts.mean_length) == (5, 24)
+    assert dict(zip(counts.words.tolist(), counts.spread.tolist(), strict=True)) == {w: n for w, n in often.items() if n > 1}
+
+
 def test_retrieval_equals_scoring_every_item():
     items = [(k, words(k, 25)) for k in range(90)]
     often = Counter(w for _, t in items for w in set(word_hashes(t).tolist()))
