@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,32 +49,63 @@ def nearest_catalog_names(spark: SparkSession, root: str) -> DataFrame:
 SIZE_COLUMNS = ["make", "model", "years", "body", "version", "cab", "bed"]
 
 
-def deciding_columns(rows: DataFrame, columns: list[str], decided: str) -> DataFrame:
-    """For every set of the columns: of the pairs of rows equal in them, how many are equal in ``decided``.
+#: Distinct rows of the sheet in one task of ``deciding_columns``, each counted for up to 64 sets.
+ROWS_A_TASK = 20_000
 
-    ``share`` is their share, null without pairs; ``minimal`` tells whether every set with one
-    column less has a lower share. Rows are counted per distinct combination first, so that the sets
-    are formed over far fewer rows.
-    """
-    counted = rows.groupBy(*columns, decided).agg(F.count(F.lit(1)).alias("n"))
-    sets = [s for k in range(1, len(columns) + 1) for s in combinations(columns, k)]
-    cells = counted.groupingSets([[*s, decided] for s in sets], *columns, decided)
-    # a column that isn't in a set has its bit in the grouping id
-    cells = cells.agg(F.sum("n").cast("decimal(19, 0)").alias("n"), F.grouping_id().alias("left_out"))
 
-    def pairs(n: str) -> Column:
-        return (F.col(n) * (F.col(n) - 1) / 2).cast("decimal(38, 0)")
+def _pairs(n: str) -> Column:
+    return (F.col(n) * (F.col(n) - 1) / 2).cast("decimal(38, 0)")
 
-    groups = cells.groupBy("left_out", *columns).agg(
-        F.sum("n").cast("decimal(19, 0)").alias("rows"), F.sum(pairs("n")).cast("decimal(38, 0)").alias("same")
+
+def _equal_pairs(counted: DataFrame, lead: str, others: list[str], decided: str, bits: dict[str, int]) -> DataFrame:
+    """Pairs of rows equal in each set that holds ``lead`` and any of the others, and of those equal in ``decided``.
+
+    Rows equal in such a set are equal in ``lead``. So they are shuffled by it once, as they are, and
+    the sets are formed and counted where the rows lie.
+    """
+    always = sum(bits.values()) - sum(bits[c] for c in (lead, *others))
+    sets = [always + sum(bits[c] for c in out) for k in range(len(others) + 1) for out in combinations(others, k)]
+    near = counted.repartition(counted.count() // ROWS_A_TASK + 1, lead)
+    cells = near.withColumn("left_out", F.explode(F.array(*map(F.lit, sets)))).select(
+        lead,
+        "left_out",
+        *[F.when(F.col("left_out").bitwiseAND(F.lit(bits[c])) == 0, F.col(c)).alias(c) for c in others],
+        decided,
+        "n",
+    )
+    key = [lead, "left_out", *others]
+    cells = cells.groupBy(*key, decided).agg(F.sum("n").cast("decimal(19, 0)").alias("n"))
+    groups = cells.groupBy(*key).agg(
+        F.sum("n").cast("decimal(19, 0)").alias("rows"), F.sum(_pairs("n")).cast("decimal(38, 0)").alias("same")
     )
-    total = groups.groupBy("left_out").agg(
-        F.sum(pairs("rows")).cast("bigint").alias("pairs"), F.sum("same").cast("bigint").alias("same_size")
+    return groups.groupBy("left_out").agg(
+        F.sum(_pairs("rows")).cast("bigint").alias("pairs"), F.sum("same").cast("bigint").alias("same_size")
     )
+
+
+def deciding_columns(rows: DataFrame, columns: list[str], decided: str) -> DataFrame:
+    """For every set of the columns: of the pairs of rows equal in them, how many are equal in ``decided``.
+
+    ``share`` is their share, null without pairs; ``minimal`` tells whether every set with one
+    column less has a lower share. Rows are counted per distinct combination first. The column with
+    most values leads: all sets that hold it are counted, then it is dropped and the next one leads,
+    over far fewer distinct rows.
+    """
+    counted = written(rows.groupBy(*columns, decided).agg(F.count(F.lit(1)).alias("n")), "distinct-rows")
+    # a column that isn't in a set has its bit in ``left_out``
+    bits = {c: 1 << (len(columns) - k) for k, c in enumerate(columns)}
+    values = counted.agg(*[F.approx_count_distinct(c) for c in columns]).first()
+    leads = [c for _, c in sorted(zip(values, columns, strict=True), key=lambda x: -x[0])]
+    totals = []
+    for k, lead in enumerate(leads):
+        others = leads[k + 1 :]
+        totals.append(_equal_pairs(counted, lead, others, decided, bits))
+        if others:
+            counted = written(counted.groupBy(*others, decided).agg(F.sum("n").alias("n")), "distinct-rows")
+    total = reduce(DataFrame.unionByName, totals)
     total = written(total, "column-sets")
-    bits = [1 << (len(columns) - k) for k in range(len(columns))]
     smaller = F.explode(
-        F.filter(F.transform(F.array(*map(F.lit, bits)), lambda b: F.col("left_out") + b), lambda x: x < 2 * bits[0] - 2)
+        F.filter(F.transform(F.array(*map(F.lit, bits.values())), lambda b: F.col("left_out") + b), lambda x: x < sum(bits.values()))
     )
     below = total.select("left_out", "pairs", "same_size", smaller.alias("less")).where(
         F.col("left_out").bitwiseAND(F.col("less")) == F.col("left_out")
@@ -81,7 +113,7 @@ def deciding_columns(rows: DataFrame, columns: list[str], decided: str) -> DataF
     less = total.select(F.col("left_out").alias("less"), F.col("pairs").alias("p"), F.col("same_size").alias("s"))
     exact = [F.col(c).cast("decimal(19, 0)") for c in ("s", "pairs", "same_size", "p")]
     worse = below.join(less, "less").groupBy("left_out").agg(F.bool_and(exact[0] * exact[1] < exact[2] * exact[3]).alias("adds"))
-    names = [F.when(F.col("left_out").bitwiseAND(F.lit(b)) == 0, c) for b, c in zip(bits, columns, strict=True)]
+    names = [F.when(F.col("left_out").bitwiseAND(F.lit(b)) == 0, c) for c, b in bits.items()]
     share = F.when(F.col("pairs") > 0, F.col("same_size") / F.col("pairs"))
     return total.join(worse, "left_out", "left").select(
         F.concat_ws("+", *names).alias("column_set"),

@@ -112,3 +112,13 @@ def test_repaired_rules_hold_each_fact_once(spark, data_root, folder):
     assert set(held) == facts and set(held.values()) == {1} and new
     status = {r.rule_id: r.status for r in audit.rule_sheet_scorecard(spark, root).collect()}
     assert all(status[k] == "right" for k in kept)
+
+
+def test_column_sets_are_counted_where_the_rows_lie(spark, monkeypatch):
+    """A row counts for many sets; shuffling it for each of them takes many times the table's size."""
+    monkeypatch.setattr(corrections, "ROWS_A_TASK", 1)
+    counted = spark.createDataFrame([("a", "x", "S", 2), ("a", "y", "S", 1), ("b", "x", "M", 1)], "make string, body string, size string, n long")
+    pairs = corrections._equal_pairs(counted, "make", ["body"], "size", {"make": 4, "body": 2})
+    assert sorted(map(tuple, pairs.collect())) == [(0, 1, 1), (2, 3, 3)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning(") == 2
