@@ -173,6 +173,34 @@ def test_near_copies_form_one_group(spark, odd):
     assert neardup.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_groups_equal_those_of_comparing_all_pairs(spark):
+    """Many texts near one centre, and pairs that are near each other but not near the centre."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(200)]
+
+    def edited(places):
+        return " ".join(f"x{rng.random()}" if k in places else w for k, w in enumerate(base))
+
+    places = range(5, 195, 6)
+    texts = [" ".join(base), *[edited(rng.sample(places, 2)) for _ in range(40)]]
+    for _ in range(30):
+        own = rng.sample(places, 7)
+        shared = edited(own[:4]).split()
+        for k in own[4:6]:
+            texts.append(" ".join([*shared[:k], f"y{k}", *shared[k + 1 :]]))
+    rows = list(enumerate(texts))
+    runs = [neardup.runs_of(text) for text in texts]
+    root = list(range(len(texts)))
+    for a in root[:]:
+        for b in range(a):
+            if neardup.aligned_similarity(runs[a], runs[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    got = neardup.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(set(root)) > 20
+    assert {r.doc_id: r.group_id for r in got.collect()} == dict(enumerate(root))
+
+
 def test_alignment_equals_the_plain_longest_common_subsequence():
     pick = random.Random(4)
     for _ in range(60):
