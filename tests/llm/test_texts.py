@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rangefit.llm import decontaminate, fingerprint, lines, neardup, packing, quality, sharding
@@ -201,6 +202,19 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert {r.doc_id: r.group_id for r in got.collect()} == dict(enumerate(root))
 
 
+def test_pairs_that_only_share_a_passage_are_told_apart_by_bits(spark):
+    own = [" ".join(f"t{k}w{i}" for i in range(n)) for k, n in enumerate((250, 290, 250, 900))]
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{text} {passage}" for text in own]
+    texts.append(texts[0].replace("t0w9 ", "x "))
+    texts.append(f"{texts[3]} {own[1][:1000]}")
+    rows = [(k, len(r), neardup.parity_bits(r).tolist()) for k, r in enumerate(map(neardup.runs_of, texts))]
+    known = spark.createDataFrame(rows, "doc_id long, n int, bits array<long>")
+    pairs = known.select("doc_id").crossJoin(known.select(F.col("doc_id").alias("leader"))).where("doc_id < leader")
+    got = neardup.pairs_near_by_bits(pairs, known)
+    assert sorted(map(tuple, got.collect())) == [(0, 4), (3, 5)]
+
+
 def test_alignment_equals_the_plain_longest_common_subsequence():
     pick = random.Random(4)
     for _ in range(60):
